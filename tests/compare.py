@@ -26,6 +26,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if hasattr(v, "ndim") and v.ndim > 0:
+        return tuple(v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
