@@ -6,16 +6,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def days_in_month(year: Column, month: Column) -> Column:
+    """Number of days of a month (Gregorian calendar)."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
 def parse_date_key(key: Column | str) -> Column:
     """A ``YYYYMMDD`` number as a date; NULL, short or impossible keys give NULL.
 
-    The parse is strict: the key must print back to the same eight digits, so
-    ``20230230`` and ``19990431`` are rejected instead of rolled over.
+    The key is split with integer arithmetic and checked against the calendar,
+    so ``20230230`` and ``19990431`` are rejected instead of rolled over, and no
+    string is formatted or parsed per row.
     """
     key = F.col(key) if isinstance(key, str) else key
-    text = key.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    return F.when(F.date_format(parsed, "yyyyMMdd") == text, parsed)
+    year = (key / 10000).cast("int")
+    month = ((key / 100).cast("int")) % 100
+    day = key % 100
+    real = (
+        key.between(10000101, 99991231)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= days_in_month(year, month))
+    )
+    return F.when(real, F.make_date(year, month, day))
 
 
 def days_in_year(year: Column) -> Column:

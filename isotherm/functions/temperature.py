@@ -45,15 +45,16 @@ def is_valid_reading(
     value: Column | str = "value",
     quality: Column | str = "quality",
     date: Column | str = "date",
+    date_parsed: Column | str | None = None,
 ) -> Column:
-    """A usable reading: quality 0, a real value and a real calendar day."""
+    """A usable reading: quality 0, a real value and a real calendar day.
+
+    Pass ``date_parsed`` when the day has already been parsed, so it is not
+    parsed twice.
+    """
     v, q = _col(value), _col(quality)
-    return (
-        (q == Q_VALID)
-        & v.isNotNull()
-        & (v != SENTINEL)
-        & parse_date_key(_col(date)).isNotNull()
-    )
+    day = _col(date_parsed) if date_parsed is not None else parse_date_key(_col(date))
+    return (q == Q_VALID) & v.isNotNull() & (v != SENTINEL) & day.isNotNull()
 
 
 def mean_of_tenths(total: Column, count: Column) -> Column:

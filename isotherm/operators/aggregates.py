@@ -34,9 +34,8 @@ def valid_readings(raw: DataFrame) -> DataFrame:
 
     Adds ``obs_date`` and ``temp_c`` (degrees).
     """
-    return raw.where(is_valid_reading()).withColumns(
-        {"obs_date": parse_date_key("date"), "temp_c": F.col("value") / 10.0}
-    )
+    dated = raw.withColumn("obs_date", parse_date_key("date"))
+    return dated.where(is_valid_reading(date_parsed="obs_date")).withColumn("temp_c", F.col("value") / 10.0)
 
 
 def day_values(raw: DataFrame) -> DataFrame:
@@ -47,9 +46,10 @@ def day_values(raw: DataFrame) -> DataFrame:
     ``readings``. A station-element series holds at most one row per calendar
     day, so windows over it stay small however many sources a station has.
     """
+    dated = raw.select("staid", "element", "value", "quality", parse_date_key("date").alias("obs_date"))
     return (
-        raw.where(is_valid_reading())
-        .groupBy("staid", "element", parse_date_key("date").alias("obs_date"))
+        dated.where(is_valid_reading(date_parsed="obs_date"))
+        .groupBy("staid", "element", "obs_date")
         .agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("readings"))
         .select(
             "staid",
