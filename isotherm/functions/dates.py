@@ -6,34 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    """Number of days of a month (Gregorian calendar)."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-
-
 def parse_date_key(key: Column | str) -> Column:
     """A ``YYYYMMDD`` number as a date; NULL, short or impossible keys give NULL.
 
-    The key is split with integer arithmetic and checked against the calendar,
-    so ``20230230`` and ``19990431`` are rejected instead of rolled over, and no
-    string is formatted or parsed per row.
+    The key is split into year, month and day with integer arithmetic and built
+    into a calendar date that must exist, so ``20230230`` and ``19990431`` are
+    rejected instead of rolled over. No string is formatted or parsed per row,
+    and the expression stays small, which matters because the optimizer copies
+    it into every filter it pushes down to the scan.
     """
     key = F.col(key) if isinstance(key, str) else key
     year = (key / 10000).cast("int")
-    month = ((key / 100).cast("int")) % 100
+    month = (key / 100).cast("int") % 100
     day = key % 100
-    real = (
-        key.between(10000101, 99991231)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= days_in_month(year, month))
-    )
-    return F.when(real, F.make_date(year, month, day))
+    zero = F.lit(0)
+    built = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    return F.when(key.between(10000101, 99991231), built.cast("date"))
 
 
 def days_in_year(year: Column) -> Column:

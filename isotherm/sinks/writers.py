@@ -24,13 +24,16 @@ def write_table(
     mode: str = "overwrite",
     dynamic: bool = False,
     header: bool = True,
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` to ``path``, one folder per value of ``partition_by``.
 
     With ``dynamic=True`` an overwrite replaces only the partitions present in
-    ``df`` and keeps the others.
+    ``df`` and keeps the others. ``rebalance=False`` skips the shuffle when the
+    partition columns have only a few values, so that every task can write its
+    own rows into each folder without producing many small files.
     """
-    out = df.hint("rebalance", *partition_by) if partition_by else df
+    out = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     writer = out.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -45,9 +48,10 @@ def write_cleaned(cleaned: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Store cleaned observations partitioned by element.
 
     Overwriting replaces only the elements present in ``cleaned``; the others
-    stay as they were.
+    stay as they were. With three elements each task writes at most three
+    files, so the rows are written where they are, without a shuffle.
     """
-    write_table(cleaned, path, ["element"], fmt=fmt, dynamic=True)
+    write_table(cleaned, path, ["element"], fmt=fmt, dynamic=True, rebalance=False)
 
 
 def read_cleaned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
