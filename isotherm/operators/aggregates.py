@@ -29,6 +29,33 @@ def exact_avg(c: Column | str) -> Column:
     return F.when(F.count(c) > 0, F.sum(_fixed(c)).cast("double") / F.count(c) / DEGREE_SCALE)
 
 
+def exact_stddev(c: Column | str) -> Column:
+    """Sample standard deviation of a double column on a 1e-9 grid, from exact integer sums."""
+    x = _fixed(c)
+    n = F.count(c if not isinstance(c, str) else F.col(c)).cast("decimal(38,0)")
+    s1, s2 = F.sum(x), F.sum(x * x)
+    spread = (n * s2 - s1 * s1).cast("double")
+    return F.when(n > 1, F.sqrt(spread / (n.cast("double") * (n.cast("double") - 1))) / DEGREE_SCALE)
+
+
+def exact_linear_fit(x: Column | str, y: Column | str, at: float) -> tuple[Column, Column]:
+    """Least-squares slope of ``y`` on integer ``x`` and the fitted ``y`` at ``x = at``.
+
+    ``y`` is held on a 1e-9 grid and every sum of products is an exact decimal
+    integer, so the fit does not depend on the order in which rows are combined.
+    """
+    xc = (F.col(x) if isinstance(x, str) else x).cast("decimal(38,0)")
+    yc = _fixed(y)
+    n = F.count(F.lit(1)).cast("decimal(38,0)")
+    sx, sy, sxy, sxx = F.sum(xc), F.sum(yc), F.sum(xc * yc), F.sum(xc * xc)
+    num = (n * sxy - sx * sy).cast("double")
+    den = (n * sxx - sx * sx).cast("double")
+    slope = F.when(den != 0, num / den / DEGREE_SCALE)
+    mean_x = sx.cast("double") / n.cast("double")
+    mean_y = sy.cast("double") / n.cast("double") / DEGREE_SCALE
+    return slope, mean_y + slope * (F.lit(float(at)) - mean_x)
+
+
 def valid_readings(raw: DataFrame) -> DataFrame:
     """Usable readings: quality 0, a real value and a real day; repeats are kept.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.dates import days_in_decade
 from isotherm.functions.temperature import fixed_mean
-from isotherm.operators.aggregates import exact_avg, exact_sum
+from isotherm.operators.aggregates import exact_avg, exact_stddev, exact_sum
 from isotherm.operators.joins import join_measured
 from isotherm.schema import TG, TN, TX
 
@@ -47,7 +47,7 @@ def climate_normals(
         .agg(
             exact_avg("temp_c").alias("normal_c"),
             F.count(F.lit(1)).cast("int").alias("years"),
-            F.stddev_samp("temp_c").alias("stddev_c"),
+            exact_stddev("temp_c").alias("stddev_c"),
         )
         .where(F.col("years") >= min_years)
     )

@@ -16,9 +16,9 @@ WITH parsed AS (
   FROM days GROUP BY staid, element, year(obs_date), month(obs_date)
 ), normals AS (
   SELECT staid, element, month,
-         CAST(SUM(CAST(floor(temp_c * 1000000000 + 0.5) AS HUGEINT)) AS DOUBLE) / COUNT(*) / 1000000000 AS normal_c,
+         CAST(CAST(SUM(CAST(floor(temp_c * 1000000000 + 0.5) AS HUGEINT)) AS VARCHAR) AS DOUBLE) / COUNT(*) / 1000000000 AS normal_c,
          CAST(COUNT(*) AS INTEGER) AS years,
-         stddev_samp(temp_c) AS stddev_c
+         CASE WHEN COUNT(*) > 1 THEN sqrt(CAST(CAST(CAST(COUNT(*) AS HUGEINT) * SUM(CAST(floor(temp_c * 1000000000 + 0.5) AS HUGEINT) * CAST(floor(temp_c * 1000000000 + 0.5) AS HUGEINT)) - SUM(CAST(floor(temp_c * 1000000000 + 0.5) AS HUGEINT)) * SUM(CAST(floor(temp_c * 1000000000 + 0.5) AS HUGEINT)) AS VARCHAR) AS DOUBLE) / (CAST(COUNT(*) AS DOUBLE) * (CAST(COUNT(*) AS DOUBLE) - 1))) / 1000000000 END AS stddev_c
   FROM monthly WHERE year BETWEEN 1991 AND 2020 AND days >= 20
   GROUP BY staid, element, month HAVING COUNT(*) >= 10
 )

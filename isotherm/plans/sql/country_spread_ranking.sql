@@ -16,7 +16,7 @@ WITH fills AS (
 ), per_country AS (
   SELECT country, COUNT(*) AS stations, MAX(temp_change) AS max_change,
          arg_max(staid, (temp_change, -staid)) AS top_staid,
-         CAST(SUM(CAST(floor(temp_change * 1000000000 + 0.5) AS HUGEINT)) AS DOUBLE) / COUNT(*) / 1000000000 AS mean_change
+         CAST(CAST(SUM(CAST(floor(temp_change * 1000000000 + 0.5) AS HUGEINT)) AS VARCHAR) AS DOUBLE) / COUNT(*) / 1000000000 AS mean_change
   FROM ranked GROUP BY country
 )
 SELECT CAST(row_number() OVER (ORDER BY round(max_change, 6) DESC, country) AS INTEGER) AS rank,

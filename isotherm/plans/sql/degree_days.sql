@@ -12,8 +12,8 @@ WITH parsed AS (
   GROUP BY staid, element, obs_date
 )
 SELECT staid, year(obs_date) AS year,
-       CAST(SUM(CAST(floor(greatest(temp_c - 5.0, 0.0) * 1000000000 + 0.5) AS HUGEINT)) AS DOUBLE) / 1000000000 AS gdd,
-       CAST(SUM(CAST(floor(greatest(18.0 - temp_c, 0.0) * 1000000000 + 0.5) AS HUGEINT)) AS DOUBLE) / 1000000000 AS hdd,
+       CAST(CAST(SUM(CAST(floor(greatest(temp_c - 5.0, 0.0) * 1000000000 + 0.5) AS HUGEINT)) AS VARCHAR) AS DOUBLE) / 1000000000 AS gdd,
+       CAST(CAST(SUM(CAST(floor(greatest(18.0 - temp_c, 0.0) * 1000000000 + 0.5) AS HUGEINT)) AS VARCHAR) AS DOUBLE) / 1000000000 AS hdd,
        CAST(COUNT(*) AS INTEGER) AS days
 FROM days WHERE element = 'TG'
 GROUP BY staid, year(obs_date)

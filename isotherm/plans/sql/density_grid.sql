@@ -35,5 +35,5 @@ WITH fills AS (
   WHERE y.element = 'TG' AND c.lat IS NOT NULL AND c.lon IS NOT NULL
 )
 SELECT CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS cell_lon, COUNT(*) AS points,
-       COALESCE(CAST(SUM(CAST(floor(temp_range * 1000000000 + 0.5) AS HUGEINT)) AS DOUBLE) / 1000000000, 0.0) AS weight
+       COALESCE(CAST(CAST(SUM(CAST(floor(temp_range * 1000000000 + 0.5) AS HUGEINT)) AS VARCHAR) AS DOUBLE) / 1000000000, 0.0) AS weight
 FROM points GROUP BY floor(lat), floor(lon)

@@ -9,7 +9,7 @@ WITH parsed AS (
 ), stats AS (
   SELECT staid, element, m, COUNT(*) AS n,
          CAST(SUM(value) AS DOUBLE) / COUNT(*) / 10 AS mean,
-         sqrt(CAST(COUNT(*) * SUM(CAST(value AS HUGEINT) * value) - SUM(CAST(value AS HUGEINT)) * SUM(CAST(value AS HUGEINT)) AS DOUBLE) / (COUNT(*) * (COUNT(*) - 1))) / 10 AS sd
+         sqrt(CAST(CAST(COUNT(*) * SUM(CAST(value AS HUGEINT) * value) - SUM(CAST(value AS HUGEINT)) * SUM(CAST(value AS HUGEINT)) AS VARCHAR) AS DOUBLE) / (COUNT(*) * (COUNT(*) - 1))) / 10 AS sd
   FROM valid GROUP BY staid, element, m
 )
 SELECT v.staid, v.souid, v.element, v.obs_date, v.temp_c, (v.temp_c - s.mean) / s.sd AS z

@@ -14,7 +14,7 @@ WITH parsed AS (
   SELECT staid, element, year(obs_date) AS year, CAST(SUM(day_fixed) AS DOUBLE) / COUNT(*) / 10000000 AS annual_mean
   FROM days GROUP BY staid, element, year(obs_date) HAVING COUNT(*) >= 300
 ), network AS (
-  SELECT year, CAST(SUM(CAST(floor(annual_mean * 1000000000 + 0.5) AS HUGEINT)) AS DOUBLE) / COUNT(*) / 1000000000 AS network_mean,
+  SELECT year, CAST(CAST(SUM(CAST(floor(annual_mean * 1000000000 + 0.5) AS HUGEINT)) AS VARCHAR) AS DOUBLE) / COUNT(*) / 1000000000 AS network_mean,
          COUNT(*) AS stations
   FROM annual WHERE element = 'TG' GROUP BY year
 ), changes AS (
