@@ -20,7 +20,7 @@ from isotherm.plans.yearly import stored_yearly_means
 from isotherm.session import scratch_path
 from isotherm.sinks import writers
 from isotherm.sources import archives as arc
-from isotherm.sources.tables import read_archive_files, read_daily_temp, read_weather_stations
+from isotherm.sources.tables import read_archive_files, read_daily_temp, read_series_csv, read_weather_stations
 
 
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +191,32 @@ def scan_observations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_station_csv(spark, data_dir)
 
 
+def write_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series files of the delivered archives written as one CSV per element and station, scanned back.
+
+    The files keep each series' padded header and lines as delivered; the scan
+    ignores padding and trims the header names.
+    """
+    path = scratch_path(spark, "series_csv")
+    members = arc.archive_members(read_archive_files(spark, data_dir))
+    writers.write_series_files(arc.series_file_lines(members), path)
+    return read_series_csv(spark, path)
+
+
+def trim_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header names of the station listings with surrounding white space removed, one row per listing file."""
+    members = arc.archive_members(read_archive_files(spark, data_dir))
+    listing = members.where(F.regexp_extract("member", r"[^/]*$", 0) == "stations.txt")
+    header = arc.numbered_lines(listing).where(F.col("line_no") == 18)
+    names = F.split(F.col("line"), ",", -1)
+    return header.select(
+        "path",
+        "member",
+        names.alias("raw_names"),
+        F.transform(names, lambda n: F.regexp_replace(n, r"^\s+|\s+$", "")).alias("names"),
+    )
+
+
 def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled top-five summary written as one CSV file and read back."""
     path = scratch_path(spark, "summary")

@@ -103,6 +103,26 @@ def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_series_files(lines: DataFrame, path: str) -> None:
+    """Write each station series as a CSV text file: its header line, then its data lines, in file order.
+
+    ``lines`` holds ``element, staid, line_no, line`` (the header included, as
+    the first line of its series). Each series becomes one folder
+    ``element=<E>/station=<id>``; lines are clustered by series and sorted by line
+    number within each task, so every file starts with its header and keeps the
+    original order. A series is one delivered file, so a task holds at most a
+    few series' lines.
+    """
+    (
+        lines.repartition("element", "staid")
+        .sortWithinPartitions("element", "staid", "line_no")
+        .select("element", F.col("staid").alias("station"), F.col("line").alias("value"))
+        .write.mode("overwrite")
+        .partitionBy("element", "station")
+        .text(path)
+    )
+
+
 def with_labels(df: DataFrame, labels: dict[str, str] = SUMMARY_LABELS) -> DataFrame:
     """The labelled columns only, renamed to their display labels."""
     return df.select(*[F.col(c).alias(label) for c, label in labels.items()])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from isotherm.schema import ARCHIVE_FILES, DAILY_TEMP, WEATHER_STATIONS
+from isotherm.schema import ARCHIVE_FILES, DAILY_TEMP, ELEMENTS, WEATHER_STATIONS
 
 
 def _table_path(data_dir: str, name: str) -> str:
@@ -24,3 +25,48 @@ def read_weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered ZIP archives (``archive_files``) stored under ``data_dir``."""
     return spark.read.schema(ARCHIVE_FILES).parquet(_table_path(data_dir, "archive_files"))
+
+
+def read_series_csv(spark: SparkSession, path: str, elements: tuple[str, ...] = ELEMENTS) -> DataFrame:
+    """Raw observations from per-station series CSV files under ``path/element=<E>/station=<id>/``.
+
+    Each file has a header such as ``STAID, SOUID,    DATE,   TX, Q_TX`` and
+    space-padded fields. Padding is ignored, header names are trimmed, and the
+    element's own value and quality columns become ``value`` and ``quality``.
+    The station id is the file's own ``STAID`` field. Values that are not
+    integers read as NULL.
+    """
+    from isotherm.operators.cleaning import trim_column_names
+
+    parts = []
+    for element in elements:
+        folder = f"{path.rstrip('/')}/element={element}"
+        try:
+            df = (
+                spark.read.option("header", True)
+                .option("ignoreLeadingWhiteSpace", True)
+                .option("ignoreTrailingWhiteSpace", True)
+                .option("basePath", path)
+                .csv(folder)
+            )
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            continue
+        df = trim_column_names(df)
+        parts.append(
+            df.select(
+                F.lit(element).alias("element"),
+                F.col("STAID").try_cast("bigint").alias("staid"),
+                F.col("SOUID").try_cast("bigint").alias("souid"),
+                F.col("DATE").try_cast("int").alias("date"),
+                F.col(element).try_cast("int").alias("value"),
+                F.col(f"Q_{element}").try_cast("int").alias("quality"),
+            )
+        )
+    if not parts:
+        return spark.createDataFrame([], "element string, staid bigint, souid bigint, date int, value int, quality int")
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

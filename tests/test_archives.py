@@ -185,3 +185,24 @@ def test_append_is_exactly_once(spark, made_up_archives, scratch_dir):
     ingest.append_new_series(spark, made_up_archives, table)
     assert spark.read.parquet(table).count() == first
     assert first == 7  # station 7: five non-blank data lines; stations 9 and 10: one each
+
+
+def test_series_csv_round_trip_matches_python(spark, tiny_dir, scratch_dir):
+    from isotherm.sinks.writers import write_series_files
+    from isotherm.sources.tables import read_series_csv
+
+    path = os.path.join(scratch_dir, "series")
+    members = arc.archive_members(ingest.read_archive_files(spark, tiny_dir))
+    write_series_files(arc.series_file_lines(members), path)
+    got = sorted(tuple(r) for r in read_series_csv(spark, path).collect())
+    first = {}
+    for p, modified, m, c in python_members(tiny_dir):
+        if re.match(r"^(TN|TG|TX)_STAID[0-9]+\.txt$", m) and (m not in first or (modified, p) < first[m][:2]):
+            first[m] = (modified, p, c)
+    want = []
+    for m, (_, _, c) in first.items():
+        for i, line in enumerate(python_lines(c), start=1):
+            if i > 21 and line.strip():
+                f = [x.strip() for x in line.split(",")] + [""] * 5
+                want.append((m[:2], *[int(x) if re.fullmatch(r"[+-]?[0-9]+", x) else None for x in f[:5]]))
+    assert got == sorted(want)
