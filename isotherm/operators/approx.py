@@ -7,10 +7,11 @@ rows never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import parse_date_key
+from isotherm.session import cut_lineage
 
 
 def station_percentiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -41,13 +42,14 @@ def distinct_station_days(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 def heavy_stations(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Stations holding at least ``min_share`` of all rows, with their share.
 
-    Counts are exact: one count per station, combined map-side. The total comes
-    from the per-station table, whose size is bounded by the number of stations.
+    Counts are exact: one count per station, combined map-side. The per-station
+    table is stored once; the total is summed from it on the executors and
+    comes back as a single number.
     """
-    counts = raw.groupBy("staid").agg(F.count(F.lit(1)).alias("_rows"))
-    total = F.sum("_rows").over(Window.partitionBy())
+    counts = cut_lineage(raw.groupBy("staid").agg(F.count(F.lit(1)).alias("_rows")))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
     return (
-        counts.withColumn("share", F.col("_rows") / total)
+        counts.withColumn("share", F.col("_rows") / F.lit(total))
         .where(F.col("share") >= min_share)
         .select("staid", "share")
     )

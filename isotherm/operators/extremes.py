@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.geo import strip_space
 from isotherm.operators.aggregates import exact_avg
 from isotherm.operators.joins import join_measured
+from isotherm.operators.ranking import global_row_number
 from isotherm.schema import Q_VALID, TN, TX
 
 
@@ -63,16 +64,12 @@ def _spread_order() -> list:
 def station_spread_ranking(cleaned: DataFrame) -> DataFrame:
     """All stations ranked by spread, widest first, ties by station id.
 
-    The ranking window is global, but its input holds one row per station.
+    The number of stations grows with the data, so positions are assigned by a
+    distributed sort rather than by a window that gathers every station into
+    one task.
     """
-    spread = station_spread(cleaned)
-    return spread.select(
-        F.row_number().over(Window.orderBy(*_spread_order())).alias("rank"),
-        "staid",
-        "min_temp",
-        "max_temp",
-        "temp_change",
-    )
+    ranked = global_row_number(station_spread(cleaned), _spread_order())
+    return ranked.select("rank", "staid", "min_temp", "max_temp", "temp_change")
 
 
 def top_k_stations(cleaned: DataFrame, k: int = 5) -> DataFrame:

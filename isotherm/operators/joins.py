@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from isotherm.session import cut_lineage
 
@@ -13,6 +14,8 @@ from isotherm.session import cut_lineage
 MAX_INLINE_ROWS = 1_000
 # Largest number of rows a measured table may have to be broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
+# Largest estimated size, in bytes, of a measured table that is broadcast.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def inline_map(df: DataFrame, key: str, value: str) -> Column | None:
@@ -32,14 +35,27 @@ def inline_map(df: DataFrame, key: str, value: str) -> Column | None:
     return F.create_map(*pairs)
 
 
-def measured(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` materialised once, marked for broadcast only if it has at most ``max_rows`` rows.
+# Assumed width in bytes of a value of each type when a table's size is estimated;
+# strings and binaries are counted at a generous average.
+TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4, "string": 48, "binary": 64}
 
-    Beyond the bound the table is joined with an ordinary shuffle join, so a
-    lookup that grows with the data never overwhelms executor memory.
+
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A row's size estimated from its column types (8 bytes for types not listed)."""
+    return 16 + sum(TYPE_BYTES.get(field.dataType.typeName(), 8) for field in schema.fields)
+
+
+def measured(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``small`` materialised once, marked for broadcast only if it is proven small.
+
+    The table is counted (up to ``max_rows + 1`` rows) and its size estimated
+    from the row count and the column types; beyond either bound it is joined
+    with an ordinary shuffle join, so a lookup that grows with the data never
+    overwhelms executor memory.
     """
     stored = cut_lineage(small)
-    if stored.limit(max_rows + 1).count() <= max_rows:
+    rows = stored.limit(max_rows + 1).count()
+    if rows <= max_rows and rows * estimated_row_bytes(stored.schema) <= max_bytes:
         return F.broadcast(stored)
     return stored
 
