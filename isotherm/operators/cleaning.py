@@ -10,11 +10,6 @@ from isotherm.functions.temperature import null_sentinel, scale_tenths
 from isotherm.operators.joins import inline_map, join_measured
 
 
-def trim_column_names(df: DataFrame) -> DataFrame:
-    """The same frame with white space stripped from every column name."""
-    return df.toDF(*[c.strip() for c in df.columns])
-
-
 def cast_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Casts columns to the given types; values that do not convert become NULL."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in columns.items()})
