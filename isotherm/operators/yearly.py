@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.functions.dates import parse_date_key
+from isotherm.functions.temperature import null_sentinel
+from isotherm.operators.joins import inline_map, join_measured
 from isotherm.schema import TG
+from isotherm.session import cut_lineage
 
 
 def _exact_cleaned_mean() -> Column:
@@ -35,6 +39,87 @@ def yearly_means(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def yearly_sums(raw: DataFrame) -> DataFrame:
+    """One scan of raw observations reduced to sums per element, station, source and year.
+
+    ``_sum`` and ``_present`` cover non-missing values, ``_rows`` every row. The
+    table is stored once: the element fills and the yearly means are both
+    computed from it, so the raw table is read a single time. Its size is
+    bounded by stations x sources x years, not by the number of days.
+    """
+    v = null_sentinel("value")
+    return cut_lineage(
+        raw.groupBy("element", "staid", "souid", F.year(parse_date_key("date")).alias("year")).agg(
+            F.sum(v).alias("_sum"), F.count(v).alias("_present"), F.count(F.lit(1)).alias("_rows")
+        )
+    )
+
+
+def _with_fill_tenths(sums: DataFrame) -> DataFrame:
+    """Attach ``_fill_t``: the element fill as it appears in cleaned rows, back in tenths.
+
+    The fill is the mean of every non-missing value of the element; a cleaned
+    gap holds ``fill / 10`` degrees, and multiplying that by ten again gives the
+    exact double the cleaned-table path sums.
+    """
+    fills = sums.groupBy("element").agg(
+        F.when(F.sum("_present") > 0, F.sum("_sum").cast("double") / F.sum("_present")).alias("_fill")
+    )
+    lookup = inline_map(fills, "element", "_fill")
+    if lookup is not None:
+        fill = lookup[F.col("element")]
+        return sums.withColumn("_fill_t", (fill / 10.0) * 10.0)
+    joined = join_measured(sums, fills, "element", "left")
+    return joined.withColumn("_fill_t", (F.col("_fill") / 10.0) * 10.0).drop("_fill")
+
+
+def _mean_from_sums(total: Column, present: Column, rows: Column, fill_t: Column) -> Column:
+    """The cleaned-row mean of a group from its sums; gaps count only when a fill exists."""
+    missing = rows - present
+    counted = F.when(fill_t.isNotNull(), rows).otherwise(present)
+    observed = F.coalesce(total, F.lit(0))
+    summed = F.when(fill_t.isNotNull() & (missing > 0), observed + missing * fill_t).otherwise(observed.cast("double"))
+    return F.when(counted > 0, summed / counted / 10.0)
+
+
+def yearly_means_from_raw(raw: DataFrame) -> DataFrame:
+    """``yearly_means(clean_observations(raw))`` computed with a single scan of ``raw``."""
+    sums = _with_fill_tenths(yearly_sums(raw))
+    return sums.select(
+        "element",
+        "staid",
+        "souid",
+        "year",
+        _mean_from_sums(F.col("_sum"), F.col("_present"), F.col("_rows"), F.col("_fill_t")).alias("temp_c"),
+        F.lit(0).alias("quality"),
+    )
+
+
+def merged_sources_from_raw(raw: DataFrame) -> DataFrame:
+    """``yearly_means_merged_sources(clean_observations(raw))`` computed with a single scan of ``raw``.
+
+    Each source of a station-year is one row of the per-source sums, so the
+    number of sources is a plain count.
+    """
+    sums = _with_fill_tenths(yearly_sums(raw))
+    merged = sums.groupBy("element", "staid", "year").agg(
+        F.sum("_sum").alias("_sum"),
+        F.sum("_present").alias("_present"),
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("sources"),
+        F.first("_fill_t").alias("_fill_t"),
+    )
+    return merged.select(
+        "element",
+        "staid",
+        "year",
+        _mean_from_sums(F.col("_sum"), F.col("_present"), F.col("rows"), F.col("_fill_t")).alias("temp_c"),
+        "rows",
+        "sources",
+        F.lit(0).alias("quality"),
+    )
+
+
 def yearly_means_merged_sources(cleaned: DataFrame) -> DataFrame:
     """Yearly means per element, station and year with all sources merged, each row weighing one."""
     return (

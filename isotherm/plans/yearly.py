@@ -9,15 +9,14 @@ from isotherm.functions.geo import strip_space
 from isotherm.operators import spatial, yearly
 from isotherm.operators.aggregates import exact_avg
 from isotherm.operators.joins import join_measured
-from isotherm.plans.observations import cleaned_observations
 from isotherm.session import scratch_path
 from isotherm.sinks import writers
-from isotherm.sources.tables import read_weather_stations
+from isotherm.sources.tables import read_daily_temp, read_weather_stations
 
 
 def yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean cleaned temperature per element, station, source and year."""
-    return yearly.yearly_means(cleaned_observations(spark, data_dir))
+    """Mean cleaned temperature per element, station, source and year (one scan of ``daily_temp``)."""
+    return yearly.yearly_means_from_raw(read_daily_temp(spark, data_dir))
 
 
 def stored_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +27,8 @@ def stored_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_means_merged_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly means per element, station and year over all sources together."""
-    return yearly.yearly_means_merged_sources(cleaned_observations(spark, data_dir))
+    """Yearly means per element, station and year over all sources together (one scan of ``daily_temp``)."""
+    return yearly.merged_sources_from_raw(read_daily_temp(spark, data_dir))
 
 
 def trend_line_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def yearly_means_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One aggregation over grouping sets computes every level in a single pass.
     """
-    means = yearly.yearly_means(cleaned_observations(spark, data_dir)).where(
+    means = yearly.yearly_means_from_raw(read_daily_temp(spark, data_dir)).where(
         F.col("year").isNotNull() & F.col("temp_c").isNotNull()
     )
     countries = read_weather_stations(spark, data_dir).select(

@@ -90,3 +90,16 @@ def test_every_cleaned_element_keeps_its_mean(spark, odd_dir):
     got = cleaned.groupBy("element").agg(F.avg("temp_c").alias("m")).collect()
     for r in got:
         assert r.m * 10 == pytest.approx(means[r.element], rel=1e-9)
+
+
+def test_single_scan_yearly_equals_cleaned_path(spark, odd_dir):
+    from isotherm.operators import cleaning
+    from isotherm.operators import yearly as ops
+    from isotherm.sources.tables import read_daily_temp
+
+    raw = read_daily_temp(spark, odd_dir)
+    cleaned = cleaning.clean_observations(raw)
+    assert _sorted(ops.yearly_means_from_raw(raw).collect()) == _sorted(ops.yearly_means(cleaned).collect())
+    assert _sorted(ops.merged_sources_from_raw(raw).collect()) == _sorted(
+        ops.yearly_means_merged_sources(cleaned).collect()
+    )
