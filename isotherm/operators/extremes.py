@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import strip_space
+from isotherm.functions.temperature import null_sentinel, scale_tenths
 from isotherm.operators.aggregates import exact_avg
-from isotherm.operators.joins import join_measured
+from isotherm.operators.joins import inline_map, join_measured
 from isotherm.operators.ranking import global_row_number
 from isotherm.schema import Q_VALID, TN, TX
+from isotherm.session import cut_lineage
 
 
 def _valid(cleaned: DataFrame) -> DataFrame:
@@ -57,21 +59,67 @@ def station_spread(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def station_spread_from_raw(raw: DataFrame) -> DataFrame:
+    """``station_spread(clean_observations(raw))`` computed with a single scan of ``raw``.
+
+    Per station and element one aggregation keeps the lowest and highest valid
+    value, whether a gap flagged valid exists (it counts with the element fill),
+    and the sums that give the element fill. The per-station table is stored
+    once and the fills are derived from it, so the raw table is read once.
+    """
+    v = null_sentinel("value")
+    valid_flag = F.col("quality") == Q_VALID
+    per = cut_lineage(
+        raw.where(F.col("element").isin(TN, TX)).groupBy("staid", "element").agg(
+            F.min(F.when(valid_flag, v)).alias("_lo"),
+            F.max(F.when(valid_flag, v)).alias("_hi"),
+            F.count(F.when(valid_flag & v.isNull(), 1)).alias("_gaps"),
+            F.sum(v).alias("_sum"),
+            F.count(v).alias("_present"),
+        )
+    )
+    fills = per.groupBy("element").agg(
+        F.when(F.sum("_present") > 0, F.sum("_sum").cast("double") / F.sum("_present")).alias("_fill")
+    )
+    lookup = inline_map(fills, "element", "_fill")
+    with_fill = (
+        per.withColumn("_fill", lookup[F.col("element")])
+        if lookup is not None
+        else join_measured(per, fills, "element", "left")
+    )
+    gap_c = F.when(F.col("_gaps") > 0, F.col("_fill") / 10.0)
+    e = F.col("element")
+    return (
+        with_fill.groupBy("staid")
+        .agg(
+            F.min(F.when(e == TN, F.least(scale_tenths("_lo"), gap_c))).alias("min_temp"),
+            F.max(F.when(e == TX, F.greatest(scale_tenths("_hi"), gap_c))).alias("max_temp"),
+        )
+        .where(F.col("min_temp").isNotNull() & F.col("max_temp").isNotNull())
+        .withColumn("temp_change", F.col("max_temp") - F.col("min_temp"))
+    )
+
+
 def _spread_order() -> list:
     return [F.round("temp_change", 6).desc(), F.col("staid").asc()]
 
 
-def station_spread_ranking(cleaned: DataFrame) -> DataFrame:
-    """All stations ranked by spread, widest first, ties by station id.
+def rank_spread(spread: DataFrame) -> DataFrame:
+    """Stations of a spread table ranked widest first, ties by station id.
 
     The number of stations grows with the data, so positions are assigned by a
     distributed sort rather than by a window that gathers every station into
     one task.
     """
-    ranked = global_row_number(station_spread(cleaned), _spread_order())
+    ranked = global_row_number(spread, _spread_order())
     return ranked.select("rank", "staid", "min_temp", "max_temp", "temp_change")
 
 
+def station_spread_ranking(cleaned: DataFrame) -> DataFrame:
+    """All stations of a cleaned table ranked by spread, widest first, ties by station id."""
+    return rank_spread(station_spread(cleaned))
+
+
 def top_k_stations(cleaned: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` stations with the widest spread, ranked from 1.
 

@@ -58,8 +58,8 @@ def export_station_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def station_spread_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stations ranked by the spread between record valid low and high."""
-    return extremes.station_spread_ranking(cleaned_observations(spark, data_dir))
+    """All stations ranked by the spread between record valid low and high (one scan of ``daily_temp``)."""
+    return extremes.rank_spread(extremes.station_spread_from_raw(read_daily_temp(spark, data_dir)))
 
 
 def top5_temperature_changes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -88,5 +88,5 @@ def top5_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 5) ->
 
 def country_spread_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by the widest station spread found in them."""
-    ranking = extremes.station_spread_ranking(cleaned_observations(spark, data_dir))
+    ranking = extremes.station_spread_from_raw(read_daily_temp(spark, data_dir))
     return extremes.country_spread_ranking(ranking, read_weather_stations(spark, data_dir))

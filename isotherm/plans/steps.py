@@ -94,8 +94,8 @@ def join_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record high minus record low per station."""
-    return extremes.station_spread(cleaned_observations(spark, data_dir))
+    """Record high minus record low per station (one scan of ``daily_temp``)."""
+    return extremes.station_spread_from_raw(read_daily_temp(spark, data_dir))
 
 
 def yearly_mean_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,13 @@ def test_single_scan_yearly_equals_cleaned_path(spark, odd_dir):
     assert _sorted(ops.merged_sources_from_raw(raw).collect()) == _sorted(
         ops.yearly_means_merged_sources(cleaned).collect()
     )
+
+
+def test_single_scan_spread_equals_cleaned_path(spark, odd_dir):
+    from isotherm.operators import cleaning, extremes
+    from isotherm.sources.tables import read_daily_temp
+
+    raw = read_daily_temp(spark, odd_dir)
+    assert _sorted(extremes.station_spread_from_raw(raw).collect()) == _sorted(
+        extremes.station_spread(cleaning.clean_observations(raw)).collect()
+    )
