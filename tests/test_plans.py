@@ -113,3 +113,9 @@ def test_single_scan_spread_equals_cleaned_path(spark, odd_dir):
     assert _sorted(extremes.station_spread_from_raw(raw).collect()) == _sorted(
         extremes.station_spread(cleaning.clean_observations(raw)).collect()
     )
+
+
+def test_coordinates_and_winners_are_broadcast(spark, tiny_dir):
+    assert "BroadcastHashJoin" in plan(yearly.heatmap_data(spark, tiny_dir))
+    detail = plan(observations.top5_station_detail(spark, tiny_dir))
+    assert "BroadcastHashJoin" in detail and "LeftSemi" in detail
