@@ -35,12 +35,6 @@ def scale_tenths(tenths: Column | str) -> Column:
     return _col(tenths).cast("double") / 10.0
 
 
-def is_missing(value: Column | str) -> Column:
-    """True when the raw value is NULL or the sentinel."""
-    v = _col(value)
-    return v.isNull() | (v == SENTINEL)
-
-
 def is_valid_reading(
     value: Column | str = "value",
     quality: Column | str = "quality",
@@ -57,11 +51,6 @@ def is_valid_reading(
     return (q == Q_VALID) & v.isNotNull() & (v != SENTINEL) & day.isNotNull()
 
 
-def mean_of_tenths(total: Column, count: Column) -> Column:
-    """Mean in degrees from an exact integer sum of tenths and a count."""
-    return total.cast("double") / count / 10.0
-
-
 def to_fixed(total: Column, count: Column) -> Column:
     """``total / count`` tenths as a rounded fixed-point integer."""
     return F.floor(total.cast("double") * FIXED_SCALE / count + 0.5)

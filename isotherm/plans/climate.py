@@ -8,7 +8,6 @@ is the mean of its valid readings over all sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isotherm.operators import approx, daily, outliers, trends
 from isotherm.operators.aggregates import day_values, valid_readings
@@ -151,8 +150,3 @@ def approx_distinct_station_days(spark: SparkSession, data_dir: str) -> DataFram
 def approx_heavy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations holding at least one percent of all rows."""
     return approx.heavy_stations(read_daily_temp(spark, data_dir))
-
-
-def valid_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings with their day and temperature in degrees."""
-    return _valid(spark, data_dir).select("staid", "souid", "element", "obs_date", F.col("temp_c"))

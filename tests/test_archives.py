@@ -206,3 +206,15 @@ def test_series_csv_round_trip_matches_python(spark, tiny_dir, scratch_dir):
                 f = [x.strip() for x in line.split(",")] + [""] * 5
                 want.append((m[:2], *[int(x) if re.fullmatch(r"[+-]?[0-9]+", x) else None for x in f[:5]]))
     assert got == sorted(want)
+
+
+def test_archives_read_from_a_folder(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "incoming", "tx")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.zip"), "wb") as fh:
+        fh.write(_made_up_archive())
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not an archive\n")
+    archives = arc.read_binary_files(spark, os.path.join(scratch_dir, "incoming"))
+    assert archives.count() == 1
+    assert arc.archive_members(archives).count() == 5
