@@ -198,8 +198,7 @@ def write_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     ignores padding and trims the header names.
     """
     path = scratch_path(spark, "series_csv")
-    members = arc.archive_members(read_archive_files(spark, data_dir))
-    writers.write_series_files(arc.series_file_lines(members), path)
+    writers.write_series_files(arc.series_file_lines(read_archive_files(spark, data_dir)), path)
     return read_series_csv(spark, path)
 
 

@@ -192,8 +192,7 @@ def test_series_csv_round_trip_matches_python(spark, tiny_dir, scratch_dir):
     from isotherm.sources.tables import read_series_csv
 
     path = os.path.join(scratch_dir, "series")
-    members = arc.archive_members(ingest.read_archive_files(spark, tiny_dir))
-    write_series_files(arc.series_file_lines(members), path)
+    write_series_files(arc.series_file_lines(ingest.read_archive_files(spark, tiny_dir)), path)
     got = sorted(tuple(r) for r in read_series_csv(spark, path).collect())
     first = {}
     for p, modified, m, c in python_members(tiny_dir):
@@ -218,3 +217,13 @@ def test_archives_read_from_a_folder(spark, scratch_dir):
     archives = arc.read_binary_files(spark, os.path.join(scratch_dir, "incoming"))
     assert archives.count() == 1
     assert arc.archive_members(archives).count() == 5
+
+
+def test_listing_matches_inflated_members(spark, tiny_dir):
+    archives = ingest.read_archive_files(spark, tiny_dir)
+    listed = {(r.path, r.member, r.size) for r in arc.archive_listing(archives).collect()}
+    inflated = {(r.path, r.member, r.size) for r in arc.archive_members(archives).collect()}
+    assert listed == inflated
+    wanted = arc.archive_listing(archives).where("member LIKE 'TG%'").select("path", "member")
+    some = {(r.path, r.member) for r in arc.archive_members(archives, wanted).collect()}
+    assert some == {(r.path, r.member) for r in wanted.collect()}
