@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import approx, daily, outliers, trends
 from isotherm.operators.aggregates import day_values, valid_readings
-from isotherm.sources.tables import read_daily_temp
+from isotherm.sources.tables import read_daily_temp, read_weather_stations
 
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,13 @@ def station_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.warming_trend(_annual(spark, data_dir))
 
 
+def warming_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station warming trends rolled up per country and element."""
+    return trends.warming_trend_by_country(
+        trends.warming_trend(_annual(spark, data_dir)), read_weather_stations(spark, data_dir)
+    )
+
+
 def sen_slope_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median pairwise slope and Mann-Kendall score per station and element."""
     return trends.sen_slope_trend(_annual(spark, data_dir))
