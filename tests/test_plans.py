@@ -119,3 +119,23 @@ def test_coordinates_and_winners_are_broadcast(spark, tiny_dir):
     assert "BroadcastHashJoin" in plan(yearly.heatmap_data(spark, tiny_dir))
     detail = plan(observations.top5_station_detail(spark, tiny_dir))
     assert "BroadcastHashJoin" in detail and "LeftSemi" in detail
+
+
+def test_time_logic_ignores_session_zone(spark, tiny_dir):
+    from isotherm.plans import deliveries, streams
+
+    def summary():
+        late = deliveries.late_arrival_report(spark, tiny_dir).agg(F.count(F.lit(1)), F.sum("delay_days")).first()
+        windows = streams.delivery_window_counts(spark, tiny_dir).select(
+            F.unix_seconds("window_start").alias("s"), "rows", "stations", "late_rows"
+        )
+        return tuple(late), _sorted(windows.collect())
+
+    base = summary()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = summary()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert base == shifted
+    assert all(s % 3600 == 0 for s, *_ in base[1])
