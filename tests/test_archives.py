@@ -227,3 +227,35 @@ def test_listing_matches_inflated_members(spark, tiny_dir):
     wanted = arc.archive_listing(archives).where("member LIKE 'TG%'").select("path", "member")
     some = {(r.path, r.member) for r in arc.archive_members(archives, wanted).collect()}
     assert some == {(r.path, r.member) for r in wanted.collect()}
+
+
+def test_new_only_matches_python(spark, tiny_dir):
+    loaded = set(duckdb.sql(f"SELECT DISTINCT staid, element FROM '{tiny_dir}/daily_temp.parquet'").fetchall())
+    best = {}
+    for p, modified, m, _ in python_members(tiny_dir):
+        staid = python_staid(m)
+        if not m.startswith("T") or staid is None or (staid, m[:2]) in loaded:
+            continue
+        key = (m[:2], staid)
+        if key not in best or (modified, p) < best[key][:2]:
+            best[key] = (modified, p, m)
+    want = sorted((e, s, p, m) for (e, s), (_, p, m) in best.items())
+    got = sorted(tuple(r) for r in ingest.ingest_new_only(spark, tiny_dir).collect())
+    assert got == want
+
+
+def test_station_listing_lines_and_header_names(spark, tiny_dir):
+    from isotherm.plans import steps
+
+    want_lines, want_headers = [], set()
+    for p, _, m, c in python_members(tiny_dir):
+        if os.path.basename(m) != "stations.txt":
+            continue
+        lines = python_lines(c)
+        want_headers.add((p, tuple(n.strip() for n in lines[17].split(","))))
+        if re.search(r"(^|/)tg/", p):
+            want_lines += [(p, i) for i, line in enumerate(lines, start=1) if i > 18 and line.strip()]
+    got_lines = sorted((r.path, r.line_no) for r in steps.scan_stations(spark, tiny_dir).collect())
+    assert got_lines == sorted(want_lines)
+    got_headers = {(r.path, tuple(r.names)) for r in steps.trim_column_names(spark, tiny_dir).collect()}
+    assert got_headers == want_headers
