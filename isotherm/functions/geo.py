@@ -16,6 +16,10 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+# Degrees:minutes:seconds alone, each an unsigned decimal number.
+DMS_BODY = r"^([0-9]+(?:\.[0-9]+)?):([0-9]+(?:\.[0-9]+)?):([0-9]+(?:\.[0-9]+)?)$"
+
+
 def dms_to_degrees(text: Column | str, signed: bool = True) -> Column:
     """A degree:minute:second coordinate as signed decimal degrees.
 
@@ -23,19 +27,26 @@ def dms_to_degrees(text: Column | str, signed: bool = True) -> Column:
     positive, ``-``, ``S`` or ``W`` negative, none positive. Anything that is not
     exactly three unsigned numbers separated by colons gives NULL.
 
-    With ``signed=False`` only ``S`` and ``W`` negate, which reproduces the
-    behaviour of older chart scripts that ignored a leading minus sign.
+    With ``signed=False`` the coordinate is read as older chart scripts read it:
+    the first character is always taken as the direction and dropped, and only
+    ``S`` or ``W`` negate, so ``-009:07:30`` reads as 9.125 and an unsigned
+    ``52:30:00`` as 2.5.
     """
     t = strip_space(F.col(text) if isinstance(text, str) else text)
-    ok = t.rlike(DMS_PATTERN)
+    if signed:
+        pattern, body_group, sign_char = DMS_PATTERN, 2, F.regexp_extract(t, DMS_PATTERN, 1)
+        negatives = ["-", "S", "W"]
+        body = t
+    else:
+        pattern, body_group, sign_char = DMS_BODY, 1, F.substring(t, 1, 1)
+        negatives = ["S", "W"]
+        body = F.substring(t, 2, 1 << 30)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, DMS_PATTERN, i).cast("double")
+        return F.regexp_extract(body, pattern, body_group + i).cast("double")
 
-    sign_char = F.regexp_extract(t, DMS_PATTERN, 1)
-    negatives = ["-", "S", "W"] if signed else ["S", "W"]
-    magnitude = part(2) + part(3) / 60.0 + part(4) / 3600.0
-    return F.when(ok, F.when(sign_char.isin(*negatives), -magnitude).otherwise(magnitude))
+    magnitude = part(0) + part(1) / 60.0 + part(2) / 3600.0
+    return F.when(body.rlike(pattern), F.when(sign_char.isin(*negatives), -magnitude).otherwise(magnitude))
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -66,8 +66,9 @@ def test_coordinates(spark):
     assert got[2][0] == pytest.approx(-10.01)
     assert got[3] == (-9.125, 9.125)
     assert got[4] == (-20.5, -20.5)
-    assert got[5] == (52.5, 52.5)
-    assert all(v == (None, None) for v in got[6:])
+    assert got[5] == (52.5, 2.5)
+    assert all(v == (None, None) for v in got[6:10])
+    assert got[10] == (None, 10.0)  # the older reading takes any first character as the direction
 
 
 def _sorted(rows):
