@@ -117,3 +117,21 @@ def test_heatmap_and_grid(raw, stations):
     assert all(r.lat is None and r.lon is None for r in rows if r.staid == 4)
     grid = {(r.cell_lat, r.cell_lon): (r.points, r.weight) for r in spatial.density_grid(points).collect()}
     assert grid == {(52, 4): (3, 30.0), (38, -10): (1, 0.0)}
+
+
+def test_element_without_values_keeps_gaps_null(spark):
+    # Made-up rows: every TX value is missing, TN has values.
+    rows = [
+        (1, 10, "TX", 20000101, -9999, 9, LOADED),
+        (1, 10, "TX", 20000102, None, 0, LOADED),
+        (1, 10, "TN", 20000101, 50, 0, LOADED),
+        (1, 10, "TN", 20000102, -9999, 0, LOADED),
+    ]
+    raw = spark.createDataFrame(rows, DAILY_TEMP)
+    means = {r.element: (r.mean_tenths, r.n_values, r.n_missing) for r in cleaning.element_global_means(raw).collect()}
+    assert means == {"TX": (None, 0, 2), "TN": (50.0, 1, 1)}
+    cleaned = {(r.element, r.obs_date.day): r.temp_c for r in cleaning.clean_observations(raw).collect()}
+    assert cleaned == {("TX", 1): None, ("TX", 2): None, ("TN", 1): 5.0, ("TN", 2): 5.0}
+    means_by_year = {r.element: r.temp_c for r in yearly.yearly_means_from_raw(raw).collect()}
+    assert means_by_year == {"TX": None, "TN": 5.0}
+    assert extremes.station_spread_from_raw(raw).count() == 0
