@@ -56,6 +56,24 @@ def exact_linear_fit(x: Column | str, y: Column | str, at: float) -> tuple[Colum
     return slope, mean_y + slope * (F.lit(float(at)) - mean_x)
 
 
+def exact_correlation(x: Column | str, y: Column | str) -> Column:
+    """Pearson correlation from exact integer sums on a 1e-9 grid; NULL when either series is constant.
+
+    Products of the two spreads could exceed the exact range, so each spread is
+    converted to double and square-rooted separately.
+    """
+    xs, ys = _fixed(x), _fixed(y)
+    n = F.count(F.lit(1)).cast("decimal(38,0)")
+    sx, sy = F.sum(xs), F.sum(ys)
+    spread_x = n * F.sum(xs * xs) - sx * sx
+    spread_y = n * F.sum(ys * ys) - sy * sy
+    co = (n * F.sum(xs * ys) - sx * sy).cast("double")
+    return F.when(
+        (spread_x > 0) & (spread_y > 0),
+        co / (F.sqrt(spread_x.cast("double")) * F.sqrt(spread_y.cast("double"))),
+    )
+
+
 def valid_readings(raw: DataFrame) -> DataFrame:
     """Usable readings: quality 0, a real value and a real day; repeats are kept.
 
