@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.decontamination import hit_words, is_contaminated, mark_passages
+from isotherm.llm.embedding_links import link_embeddings
 from isotherm.llm.language import identify_language, is_held_out, learn_profiles
+from isotherm.llm.mixing import mix_sources
+from isotherm.llm.near_duplicates import group_near_duplicates
 from isotherm.llm.token_counts import count_tokens
 from isotherm.llm.token_files import read_token_files, write_token_files
+from isotherm.llm.urls import Rule, filter_urls
 from isotherm.session import scratch_path
 
 
@@ -57,3 +61,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = learn_profiles(docs.where(~F.col("held_out")))
     predicted = identify_language(docs.select("doc_id", "text", "held_out"), profiles)
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all documents takes from each, with sources weighing 1, 2, 3 in turn."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+# Which parts of the web a crawl keeps: national and language sections are decided apart from their domains.
+CRAWL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or through its aliases."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return filter_urls(pages, CRAWL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least 85 per cent alike, and the one kept of each."""
+    return group_near_duplicates(table(spark, data_dir, "documents"), percent=85, width=5)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings whose cosine is at least 0.95."""
+    return link_embeddings(table(spark, data_dir, "embeddings"), least_cosine=0.95)
