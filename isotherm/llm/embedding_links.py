@@ -24,6 +24,9 @@ PARTS = 4
 CODEWORDS = 32
 # Filters that a random vector falls into, on average.
 FILTERS_PER_VECTOR = 40
+# A vector with fewer filters than this gets wider caps, in steps of this cosine.
+LEAST_FILTERS = 30
+EDGE_STEP = 0.02
 
 
 class CapFilters:
@@ -41,26 +44,36 @@ class CapFilters:
         probes = rng.standard_normal((4_000, dimension))
         probes = self._scores(probes / np.linalg.norm(probes, axis=1, keepdims=True))
         picked = [scores[:, rng.integers(0, CODEWORDS, 2_000)] for scores in probes]
-        self.edge = float(np.quantile(sum(picked), 1 - FILTERS_PER_VECTOR / CODEWORDS ** len(self.parts)))
+        share = min(1.0, FILTERS_PER_VECTOR / CODEWORDS ** len(self.parts))
+        self.edge = float(np.quantile(sum(picked), 1 - share))
 
     def _scores(self, units: np.ndarray) -> list[np.ndarray]:
         turned = units @ self.rotation
         return [turned[:, part] @ code.T for part, code in zip(self.parts, self.codes, strict=True)]
 
     def filters_of(self, units: np.ndarray) -> Iterator[np.ndarray]:
-        """For each unit vector, the numbers of all filters that hold it."""
+        """For each unit vector, the numbers of all filters that hold it.
+
+        Codewords lie unevenly, so caps widen for a vector until they give it enough filters.
+        """
         scores = self._scores(units)
         # The most that the parts after each one can still add decides which beginnings stay.
         rest = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]
         for row in range(len(units)):
-            numbers, sums = np.zeros(1, dtype=np.int64), np.zeros(1)
-            for part, part_scores in enumerate(scores):
-                still = rest[part + 1][row] if part + 1 < len(scores) else 0.0
-                totals = sums[:, None] + part_scores[row]
-                at, word = np.nonzero(totals + still >= self.edge)
-                numbers, sums = numbers[at] * CODEWORDS + word, totals[at, word]
+            edge = self.edge
+            while len(numbers := self._decode([s[row] for s in scores], rest[:, row], edge)) < LEAST_FILTERS:
+                edge -= EDGE_STEP
             yield numbers
 
+    def _decode(self, scores: list[np.ndarray], rest: np.ndarray, edge: float) -> np.ndarray:
+        numbers, sums = np.zeros(1, dtype=np.int64), np.zeros(1)
+        for part, part_scores in enumerate(scores):
+            still = rest[part + 1] if part + 1 < len(scores) else 0.0
+            totals = sums[:, None] + part_scores
+            at, word = np.nonzero(totals + still >= edge)
+            numbers, sums = numbers[at] * CODEWORDS + word, totals[at, word]
+        return numbers
+
 
 @lru_cache(maxsize=8)
 def filters_for(dimension: int) -> CapFilters:
