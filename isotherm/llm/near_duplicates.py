@@ -130,10 +130,16 @@ def _apart(postings: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFram
     members = members.select(
         "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text_id", "group"
     )
-    units = members.join(texts.select("text_id", "signature"), "text_id")
+    posted = postings.groupBy("text_id").agg(
+        *(
+            F.bit_or(F.when(F.shiftright("key", 38) == half, F.expr("shiftleft(1L, int(shiftright(key, 32)) % 64)")).otherwise(0)).alias(name)
+            for half, name in enumerate(("posted_low", "posted_high"))
+        )
+    )
+    units = members.join(texts.select("text_id", "signature").join(posted, "text_id"), "text_id")
     ordered = units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    columns = ["key", "low", "high", "block", "text_id", "group", "signature"]
-    return ordered.select(*columns).mapInArrow(_compare_units, "a long, b long").distinct()
+    columns = ["key", "low", "high", "block", "text_id", "group", "posted_low", "posted_high", "signature"]
+    return ordered.select(*columns).mapInArrow(_compare_units, "a long, b long")
 
 
 def _compare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +159,9 @@ def _compare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _pairs(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
-    low, high, blocks, ids, groups = (table[k].to_numpy() for k in range(1, 6))
+    keys, low, high, blocks, ids, groups = (table[k].to_numpy() for k in range(6))
+    halves = np.stack([table["posted_low"].to_numpy(), table["posted_high"].to_numpy()], axis=1)
+    posted = np.unpackbits(halves.astype("<i8").view(np.uint8), axis=1, bitorder="little").astype(bool)
     signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
     found: list[np.ndarray] = []
     for begin, end in zip(starts[:-1], starts[1:], strict=True):
@@ -168,7 +176,10 @@ def _pairs(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
             others = others[groups[others] != groups[k]]
             if len(others):
                 same = signatures[others] == signatures[k]
-                near = others[same.sum(axis=1) >= MIN_MATCHES]
+                near = same.sum(axis=1) >= MIN_MATCHES
+                # A pair that meets in several lists is reported by the one of the first coordinate.
+                meets = np.argmax(same & posted[others] & posted[k], axis=1)
+                near = others[near & (meets == keys[k] >> 32)]
                 found.append(np.stack([np.full(len(near), ids[k]), ids[near]]))
     if found:
         a, b = np.concatenate(found, axis=1)
