@@ -118,8 +118,14 @@ def _prefixes(texts: DataFrame) -> DataFrame:
     return cut_lineage(kept)
 
 
-def _apart(postings: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that meet in a list, agree in enough coordinates, and are not connected yet."""
+def _apart(postings: DataFrame, texts: DataFrame, groups: DataFrame, distances: DataFrame, percent: int) -> DataFrame:
+    """Pairs that meet in a list, agree in enough coordinates, and are not connected yet.
+
+    ``distances`` has each text's centre and distance from it. One less the similarity
+    of two sets is a metric, so texts whose distances from a common centre differ by
+    more than linked texts may be apart are not linked.
+    """
+    furthest = 1 - percent / 100 + 1e-9
     grouped = postings.join(groups.withColumnsRenamed({"node": "text_id", "component": "group"}), "text_id", "left")
     grouped = cut_lineage(grouped.select("key", "text_id", F.coalesce("group", "text_id").alias("group")))
     lists = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"))
@@ -136,13 +142,18 @@ def _apart(postings: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFram
             for half, name in enumerate(("posted_low", "posted_high"))
         )
     )
-    units = members.join(texts.select("text_id", "signature").join(posted, "text_id"), "text_id")
+    known = texts.select("text_id", "signature").join(posted, "text_id").join(distances, "text_id", "left")
+    units = members.join(known, "text_id").fillna({"centre": -1, "distance": 0.0})
     ordered = units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    columns = ["key", "low", "high", "block", "text_id", "group", "posted_low", "posted_high", "signature"]
-    return ordered.select(*columns).mapInArrow(_compare_units, "a long, b long")
+    columns = ["key", "low", "high", "block", "text_id", "group", "posted_low", "posted_high", "signature", "centre", "distance"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _compare_units(batches, furthest)
 
+    return ordered.select(*columns).mapInArrow(compare, "a long, b long")
 
-def _compare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _compare_units(batches: Iterator[pa.RecordBatch], furthest: float) -> Iterator[pa.RecordBatch]:
     """Compares the texts of each unit; rows of a unit follow each other."""
     carried: pa.Table | None = None
     for batch in batches:
@@ -151,15 +162,16 @@ def _compare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         unit = np.stack([table[name].to_numpy().astype(np.int64) for name in ("key", "low", "high")])
         starts = np.flatnonzero(np.concatenate([[True], (unit[:, 1:] != unit[:, :-1]).any(axis=0)]))
         carried = table.slice(starts[-1])
-        yield from _pairs(table.slice(0, starts[-1]), starts)
+        yield from _pairs(table.slice(0, starts[-1]), starts, furthest)
     if carried is not None:
-        yield from _pairs(carried, np.array([0, carried.num_rows]))
+        yield from _pairs(carried, np.array([0, carried.num_rows]), furthest)
 
 
-def _pairs(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _pairs(table: pa.Table, starts: np.ndarray, furthest: float) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
     keys, low, high, blocks, ids, groups = (table[k].to_numpy() for k in range(6))
+    centres, distances = table["centre"].to_numpy(), table["distance"].to_numpy()
     halves = np.stack([table["posted_low"].to_numpy(), table["posted_high"].to_numpy()], axis=1)
     posted = np.unpackbits(halves.astype("<i8").view(np.uint8), axis=1, bitorder="little").astype(bool)
     signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
@@ -174,6 +186,9 @@ def _pairs(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
             else:
                 continue
             others = others[groups[others] != groups[k]]
+            if centres[k] >= 0:
+                too_far = np.abs(distances[others] - distances[k]) > furthest
+                others = others[~(too_far & (centres[others] == centres[k]))]
             if len(others):
                 same = signatures[others] == signatures[k]
                 near = same.sum(axis=1) >= MIN_MATCHES
@@ -186,13 +201,17 @@ def _pairs(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are at least ``percent`` per cent alike."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` with the ``distance`` of their full shingle sets and whether that makes them ``linked``."""
     both = pairs.join(sets.withColumnsRenamed({"text_id": "a", "shingles": "set_a"}), "a")
     both = both.join(sets.withColumnsRenamed({"text_id": "b", "shingles": "set_b"}), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return both.where(common * 100 >= union * percent).select("a", "b")
+    sized = both.select(*pairs.columns, common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("total"))
+    union = F.col("total") - F.col("common")
+    compared = sized.withColumns(
+        {"distance": 1 - F.col("common") / union, "linked": F.col("common") * 100 >= union * percent}
+    )
+    return compared.drop("common", "total")
 
 
 def _shingle_sets(docs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -237,14 +256,20 @@ def group_near_duplicates(
     )
     postings = _prefixes(texts)
     centre = postings.groupBy("key").agg(F.max(F.struct("typical", "text_id")).alias("centre"))
-    centre = centre.select("key", F.col("centre.text_id").alias("centre"))
-    stars = postings.join(centre, "key").where("text_id != centre")
-    stars = stars.select(F.least("text_id", "centre").alias("a"), F.greatest("text_id", "centre").alias("b")).distinct()
+    centre = centre.select("key", F.col("centre.typical").alias("rank"), F.col("centre.text_id").alias("b"))
+    stars = postings.join(centre, "key").select(F.col("text_id").alias("a"), "b", "rank").where("a != b").distinct()
     met = postings.select("text_id").distinct()
     sets = _shingle_sets(docs, texts.join(met, "text_id"), width)
-    links = cut_lineage(_confirmed(stars, sets, percent))
+    stars = cut_lineage(_compared(stars, sets, percent))
+    links = stars.where("linked").select("a", "b")
     groups = connected_components(links, "a", "b")
-    more = cut_lineage(_confirmed(_apart(postings, texts, groups), sets, percent))
+    # A text's centre is the most typical text that it was compared with, or the text itself.
+    own = stars.select(F.col("b").alias("a"), "b", "rank", F.lit(0.0).alias("distance")).distinct()
+    main = stars.select("a", "b", "rank", "distance").union(own).groupBy(F.col("a").alias("text_id"))
+    main = main.agg(F.max(F.struct("rank", "b", "distance")).alias("main"))
+    distances = main.select("text_id", F.col("main.b").alias("centre"), F.col("main.distance").alias("distance"))
+    apart = _apart(postings, texts, groups, distances, percent)
+    more = cut_lineage(_compared(apart, sets, percent).where("linked").select("a", "b"))
     if not more.isEmpty():
         groups = connected_components(links.union(more), "a", "b")
     placed = texts.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
