@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from isotherm.llm.decontamination import hit_words, is_contaminated, mark_passages
 from isotherm.llm.embedding_links import link_embeddings
 from isotherm.llm.language import identify_language, is_held_out, learn_profiles
+from isotherm.llm.language_model import score_documents
 from isotherm.llm.mixing import mix_sources
 from isotherm.llm.near_duplicates import group_near_duplicates
+from isotherm.llm.private_data import KINDS, count_kind, find_private_data, learn_patterns, spans_text
 from isotherm.llm.token_counts import count_tokens
 from isotherm.llm.token_files import read_token_files, write_token_files
 from isotherm.llm.urls import Rule, filter_urls
@@ -92,3 +94,21 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings whose cosine is at least 0.95."""
     return link_embeddings(table(spark, data_dir, "embeddings"), least_cosine=0.95)
+
+
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's text is under a word-pair model of the whole corpus."""
+    return score_documents(table(spark, data_dir, "documents"))
+
+
+def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places by format, and places learnt from contexts."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_private_data(docs, learn_patterns(docs))
+    counts = [count_kind("format_spans", kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(spans_text(F.col("format_spans")).cast("binary"), 256).alias("base_sha256"),
+        spans_text(F.concat("format_spans", "learnt_spans")).alias("spans"),
+    )

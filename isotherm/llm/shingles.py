@@ -15,10 +15,18 @@ SHIFT = np.uint64(29)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, computed once per distinct word."""
+    """64-bit hashes of words, computed once per distinct word.
+
+    With ``numbers``, a word gets the number that its hash has there, or 0.
+    """
+
+    def __init__(self, numbers: dict[int, int] | None = None):
+        super().__init__()
+        self.numbers = numbers
 
     def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        value = self[word] = value if self.numbers is None else self.numbers.get(value, 0)
         return value
 
     def of_text(self, text: str) -> np.ndarray:
