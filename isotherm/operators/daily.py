@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import days_in_decade
-from isotherm.functions.temperature import fixed_mean
+from isotherm.functions.temperature import FIXED_PER_DEGREE, fixed_mean
 from isotherm.operators.aggregates import exact_avg, exact_stddev, exact_sum
 from isotherm.operators.joins import join_measured
 from isotherm.schema import TG, TN, TX
@@ -246,12 +246,14 @@ def day_to_day_jumps(days: DataFrame, min_jump_c: float = 10.0) -> DataFrame:
         "obs_date",
         F.col("temp_c").alias("tg_c"),
         F.lag("temp_c").over(w).alias("prev_c"),
+        # Whole numbers, so that a step of exactly the limit counts whatever the two values are.
+        (F.col("day_fixed") - F.lag("day_fixed").over(w)).alias("_step"),
         F.lag("obs_date").over(w).alias("_prev_date"),
     )
     jumps = tg.where(F.date_add("_prev_date", 1) == F.col("obs_date")).withColumn(
         "jump_c", F.col("tg_c") - F.col("prev_c")
     )
-    return jumps.where(F.abs("jump_c") >= min_jump_c).select("staid", "obs_date", "prev_c", "tg_c", "jump_c")
+    return jumps.where(F.abs("_step") >= round(min_jump_c * FIXED_PER_DEGREE)).select("staid", "obs_date", "prev_c", "tg_c", "jump_c")
 
 
 def decadal_means(days: DataFrame) -> DataFrame:

@@ -35,27 +35,34 @@ def inline_map(df: DataFrame, key: str, value: str) -> Column | None:
     return F.create_map(*pairs)
 
 
-# Assumed width in bytes of a value of each type when a table's size is estimated;
-# strings and binaries are counted at a generous average.
-TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4, "string": 48, "binary": 64}
+# Width in bytes of a value of each fixed-size type; others count 8.
+TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4}
 
 
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """A row's size estimated from its column types (8 bytes for types not listed)."""
-    return 16 + sum(TYPE_BYTES.get(field.dataType.typeName(), 8) for field in schema.fields)
+def value_bytes(value: Column, kind: T.DataType) -> Column:
+    """Bytes that a value takes, with the real length of strings, binaries and arrays."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(
+            F.aggregate(value, F.lit(8).cast("long"), lambda total, x: total + value_bytes(x, kind.elementType)), F.lit(8)
+        )
+    return F.lit(TYPE_BYTES.get(kind.typeName(), 8))
 
 
 def measured(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``small`` materialised once, marked for broadcast only if it is proven small.
 
-    The table is counted (up to ``max_rows + 1`` rows) and its size estimated
-    from the row count and the column types; beyond either bound it is joined
-    with an ordinary shuffle join, so a lookup that grows with the data never
-    overwhelms executor memory.
+    Rows and bytes of the stored table are added up on the executors; beyond
+    either bound it is joined with an ordinary shuffle join, so a lookup that
+    grows with the data never overwhelms executor memory.
     """
     stored = cut_lineage(small)
-    rows = stored.limit(max_rows + 1).count()
-    if rows <= max_rows and rows * estimated_row_bytes(stored.schema) <= max_bytes:
+    row_bytes = F.lit(16).cast("long")
+    for field in stored.schema.fields:
+        row_bytes = row_bytes + value_bytes(F.col(f"`{field.name}`"), field.dataType)
+    rows, size = stored.agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    if rows <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(stored)
     return stored
 

@@ -7,6 +7,8 @@ measured table. Nothing gathers a group's readings into one task.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,9 +64,7 @@ def _far(k: float) -> Column:
     return F.abs(F.col("temp_c") - F.col("_mean")) > k * F.col("_sd")
 
 
-def iterative_outlier_removal(
-    valid: DataFrame, k: float = 4.0, min_readings: int = 30, max_rounds: int = 1000
-) -> DataFrame:
+def iterative_outlier_removal(valid: DataFrame, k: float = 4.0, min_readings: int = 30) -> DataFrame:
     """Readings removed by repeated ``k``-sigma clipping within station-month groups, with their round.
 
     After the first round only the groups that lost readings can lose more, so
@@ -73,7 +73,7 @@ def iterative_outlier_removal(
     """
     remaining = _with_month(valid).select("staid", "souid", "element", "obs_date", "temp_c", "value", "_month")
     removed_parts: list[DataFrame] = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         stats = _group_stats(remaining).where((F.col("_n") >= min_readings) & (F.col("_sd") > 0))
         flagged = join_measured(remaining, stats, GROUP).withColumn("_out", _far(k))
         removed = cut_lineage(

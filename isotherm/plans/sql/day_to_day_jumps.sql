@@ -12,9 +12,10 @@ WITH parsed AS (
   GROUP BY staid, element, obs_date
 ), tg AS (
   SELECT staid, obs_date, temp_c AS tg_c,
+         day_fixed - lag(day_fixed) OVER (PARTITION BY staid ORDER BY obs_date) AS step,
          lag(temp_c) OVER (PARTITION BY staid ORDER BY obs_date) AS prev_c,
          lag(obs_date) OVER (PARTITION BY staid ORDER BY obs_date) AS prev_date
   FROM days WHERE element = 'TG'
 )
 SELECT staid, obs_date, prev_c, tg_c, tg_c - prev_c AS jump_c
-FROM tg WHERE prev_date + 1 = obs_date AND abs(tg_c - prev_c) >= 10.0
+FROM tg WHERE prev_date + 1 = obs_date AND abs(step) >= 100000000

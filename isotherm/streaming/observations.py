@@ -28,11 +28,14 @@ from isotherm.schema import DAILY_TEMP, TN, TX
 def observation_stream(
     spark: SparkSession, folder: str, glob: str = "daily_temp*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw observation files arriving in ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(DAILY_TEMP).option("pathGlobFilter", glob)
+    """Raw observation files arriving in ``folder`` as a stream, with the declared schema.
+
+    Whatever matches ``glob`` is read: single files, and folders with all their part files.
+    """
+    reader = spark.readStream.schema(DAILY_TEMP)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob}")
 
 
 def _batch_writer(path: str, partition_by: list[str]):

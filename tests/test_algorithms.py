@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from isotherm.operators.daily import day_to_day_jumps
+from isotherm.operators.joins import measured
 from isotherm.plans import climate
+from isotherm.sources.archives import member_text
 
 
 def valid_frame(data_dir: str) -> pd.DataFrame:
@@ -150,3 +155,24 @@ def test_seasonal_fit_matches_lstsq(spark, tiny_dir):
         assert row.r2 == pytest.approx(1 - (resid**2).sum() / ((y - y.mean()) ** 2).sum(), abs=1e-6)
         checked += 1
     assert checked == len(got)
+
+
+def test_long_arrays_are_not_broadcast_however_few_rows(spark):
+    few = spark.createDataFrame([(1, ["x" * 100] * 50)], "id long, names array<string>")
+    plan = lambda df: df._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" in plan(measured(few))
+    assert "ResolvedHint" not in plan(measured(few, max_bytes=4_000))
+
+
+def test_a_jump_of_exactly_the_limit_counts(spark):
+    days = spark.createDataFrame(
+        [(1, "TG", date(2020, 1, 1), -41.8, -418_000_000), (1, "TG", date(2020, 1, 2), -31.8, -318_000_000)],
+        "staid long, element string, obs_date date, temp_c double, day_fixed long",
+    )
+    assert day_to_day_jumps(days).count() == 1
+
+
+def test_only_invalid_bytes_leave_a_member(spark):
+    content = "ok \ufffd".encode() + b"\xff end"
+    row = spark.createDataFrame([(bytearray(content),)], "content binary").select(member_text(F.col("content")))
+    assert row.first()[0] == "ok \ufffd end"

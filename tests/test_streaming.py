@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from isotherm.operators import quality
 from isotherm.operators.aggregates import valid_readings
+from isotherm.plans import streams
 from isotherm.sources.tables import read_daily_temp
 from isotherm.streaming import observations as st
 
@@ -84,3 +85,12 @@ def test_delivery_partials_merge_across_batches(spark, tiny_dir, scratch_dir):
     merged = st.delivery_window_counts(read.drop("batch_id"))
     once = st.delivery_window_counts(st.delivery_partials(raw))
     assert _bag(merged) == _bag(once)
+
+
+def test_a_table_stored_as_a_folder_of_part_files_streams_whole(spark, tiny_dir, scratch_dir):
+    whole = spark.read.parquet(f"{tiny_dir}/daily_temp.parquet")
+    whole.repartition(4).write.parquet(f"{scratch_dir}/daily_temp.parquet")
+    for job in (streams.streaming_clean_ingest, streams.streaming_yearly_means, streams.delivery_window_counts, streams.streaming_record_alerts):
+        one, parts = job(spark, tiny_dir), job(spark, scratch_dir)
+        assert one.count() > 0
+        assert one.exceptAll(parts).isEmpty() and parts.exceptAll(one).isEmpty()
