@@ -40,21 +40,45 @@ FIRST_MATCHES = MIN_MATCHES - (COORDINATES - FIRST_COORDINATES)
 # Texts of one list that are compared at once; longer lists are compared block by block.
 BLOCK = 512
 
-_rng = np.random.default_rng(20_240_501)
-FACTORS = _rng.integers(1, 1 << 31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-OFFSETS = _rng.integers(0, 1 << 32, COORDINATES, dtype=np.uint32)
+# Texts that meet in open lists are also compared by a finer sketch, of one byte a coordinate.
+SKETCH_COORDINATES = 512
+# At a similarity of 0.85, 436 bytes agree on average and fewer than 400 in one pair of 100,000.
+SKETCH_MATCHES = 400
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of ``COORDINATES`` hash functions over a non-empty set."""
+def _hash_functions(seed: int, number: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    factors = rng.integers(1, 1 << 31, number, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    return factors, rng.integers(0, 1 << 32, number, dtype=np.uint32)
+
+
+SIGNATURE_FUNCTIONS = _hash_functions(20_240_501, COORDINATES)
+SKETCH_FUNCTIONS = _hash_functions(20_240_502, SKETCH_COORDINATES)
+
+
+def signature(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray] = SIGNATURE_FUNCTIONS) -> np.ndarray:
+    """The smallest value of each hash function over a non-empty set."""
+    factors, offsets = functions
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(COORDINATES, np.iinfo(np.uint32).max, dtype=np.uint32)
+    least = np.full(len(factors), np.iinfo(np.uint32).max, dtype=np.uint32)
     for begin in range(0, len(low), 4096):
-        values = FACTORS[:, None] * low[None, begin : begin + 4096] + OFFSETS[:, None]
+        values = factors[:, None] * low[None, begin : begin + 4096] + offsets[:, None]
         np.minimum(least, values.min(axis=1), out=least)
     return least
 
 
+def _sketch(sets: DataFrame) -> DataFrame:
+    """``text_id`` and ``sketch``: the low bytes of a longer signature of each shingle set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = (row.values.to_numpy().view(np.uint64) for row in batch.column("shingles"))
+            sketches = [signature(row, SKETCH_FUNCTIONS).astype(np.uint8).tobytes() for row in shingles]
+            yield pa.RecordBatch.from_arrays([batch.column("text_id"), pa.array(sketches, pa.binary())], names=["text_id", "sketch"])
+
+    return sets.select("text_id", "shingles").mapInArrow(run, "text_id long, sketch binary")
+
+
 def _sign(docs: DataFrame, width: int) -> DataFrame:
     """``docs`` with the size, digest and signature of each text's shingle set instead of the text."""
 
@@ -118,7 +142,9 @@ def _prefixes(texts: DataFrame) -> DataFrame:
     return cut_lineage(kept)
 
 
-def _apart(postings: DataFrame, texts: DataFrame, groups: DataFrame, distances: DataFrame, percent: int) -> DataFrame:
+def _apart(
+    postings: DataFrame, texts: DataFrame, sets: DataFrame, groups: DataFrame, distances: DataFrame, percent: int
+) -> DataFrame:
     """Pairs that meet in a list, agree in enough coordinates, and are not connected yet.
 
     ``distances`` has each text's centre and distance from it. One less the similarity
@@ -143,9 +169,10 @@ def _apart(postings: DataFrame, texts: DataFrame, groups: DataFrame, distances:
         )
     )
     known = texts.select("text_id", "signature").join(posted, "text_id").join(distances, "text_id", "left")
-    units = members.join(known, "text_id").fillna({"centre": -1, "distance": 0.0})
+    sketches = _sketch(sets.join(members.select("text_id").distinct(), "text_id"))
+    units = members.join(known.join(sketches, "text_id"), "text_id").fillna({"centre": -1, "distance": 0.0})
     ordered = units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    columns = ["key", "low", "high", "block", "text_id", "group", "posted_low", "posted_high", "signature", "centre", "distance"]
+    columns = ["key", "low", "high", "block", "text_id", "group", "posted_low", "posted_high", "signature", "sketch", "centre", "distance"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _compare_units(batches, furthest)
@@ -175,6 +202,7 @@ def _pairs(table: pa.Table, starts: np.ndarray, furthest: float) -> Iterator[pa.
     halves = np.stack([table["posted_low"].to_numpy(), table["posted_high"].to_numpy()], axis=1)
     posted = np.unpackbits(halves.astype("<i8").view(np.uint8), axis=1, bitorder="little").astype(bool)
     signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_COORDINATES)
     found: list[np.ndarray] = []
     for begin, end in zip(starts[:-1], starts[1:], strict=True):
         for k in range(begin, end):
@@ -195,6 +223,7 @@ def _pairs(table: pa.Table, starts: np.ndarray, furthest: float) -> Iterator[pa.
                 # A pair that meets in several lists is reported by the one of the first coordinate.
                 meets = np.argmax(same & posted[others] & posted[k], axis=1)
                 near = others[near & (meets == keys[k] >> 32)]
+                near = near[(sketches[near] == sketches[k]).sum(axis=1) >= SKETCH_MATCHES]
                 found.append(np.stack([np.full(len(near), ids[k]), ids[near]]))
     if found:
         a, b = np.concatenate(found, axis=1)
@@ -268,7 +297,7 @@ def group_near_duplicates(
     main = stars.select("a", "b", "rank", "distance").union(own).groupBy(F.col("a").alias("text_id"))
     main = main.agg(F.max(F.struct("rank", "b", "distance")).alias("main"))
     distances = main.select("text_id", F.col("main.b").alias("centre"), F.col("main.distance").alias("distance"))
-    apart = _apart(postings, texts, groups, distances, percent)
+    apart = _apart(postings, texts, sets, groups, distances, percent)
     more = cut_lineage(_compared(apart, sets, percent).where("linked").select("a", "b"))
     if not more.isEmpty():
         groups = connected_components(links.union(more), "a", "b")
