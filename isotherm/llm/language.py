@@ -24,8 +24,8 @@ PROFILE_SIZE = 300
 TRAINING_DOCS_PER_LANGUAGE = 5_000
 BLANK = 32
 LETTER_BITS = 21
-# Letters whose n-grams are counted at once.
-SLICE_LETTERS = 4_000_000
+# Letters whose n-grams are counted at once; counting takes about 100 bytes for each.
+SLICE_LETTERS = 250_000
 
 
 @lru_cache(maxsize=1)
@@ -34,12 +34,23 @@ def letter_table() -> np.ndarray:
     return np.fromiter((c if chr(c).isalpha() else BLANK for c in range(0x110000)), dtype=np.int64, count=0x110000)
 
 
+def _slices(text: str) -> Iterator[str]:
+    """``text`` in parts of bounded length, cut at blanks where there are any."""
+    begin = 0
+    while begin < len(text):
+        end = begin + SLICE_LETTERS
+        if end < len(text):
+            blank = text.rfind(" ", begin + 1, end)
+            end = blank if blank > 0 else end
+        yield text[begin:end]
+        begin = end
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of the runs of one to three letters in the words of ``text``, padded with blanks."""
     codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for begin in range(0, len(text), SLICE_LETTERS):
-        part = text[begin : begin + SLICE_LETTERS].lower()
-        letters = letter_table()[np.frombuffer(f" {part} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")]
+    for part in _slices(text):
+        letters = letter_table()[np.frombuffer(f" {part.lower()} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")]
         blank = letters == BLANK
         keep = np.ones(len(letters), dtype=bool)
         keep[1:] = ~(blank[1:] & blank[:-1])
