@@ -15,7 +15,8 @@ from isotherm.llm.mixing import mix_sources, take_copies
 from isotherm.llm.near_duplicates import group_near_duplicates
 from isotherm.llm.queries import byte_level_tokenizer, table
 from isotherm.llm.token_files import read_token_files, write_token_files
-from isotherm.session import scratch_path
+from isotherm.operators.joins import measured
+from isotherm.session import cut_lineage, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates; rows without an id have no group and stay."""
-    kept = group_near_duplicates(docs).where("kept").select("doc_id").distinct()
-    chosen = docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
-    return chosen.union(docs.where("doc_id is null"))
+    rows = group_near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+    ids = cut_lineage(rows.agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
+    # Most texts stay where they are: only ids that go or repeat are looked up.
+    once = docs.join(measured(ids.where("not kept or n > 1").select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(measured(ids.where("kept and n > 1").select("doc_id")), "doc_id", "left_semi")
+    return once.select(*docs.columns).union(repeated.dropDuplicates(["doc_id"]).select(*docs.columns))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
