@@ -101,7 +101,7 @@ def _sign(docs: DataFrame, width: int) -> DataFrame:
         T.StructField("digest", T.BinaryType()),
         T.StructField("signature", T.BinaryType()),
     ]
-    return with_batch_columns(docs, ["text"], fields, start).drop("text")
+    return with_batch_columns(docs, ["text"], fields, start, drop=["text"])
 
 
 def _post(texts: DataFrame, coordinates: int) -> DataFrame:
