@@ -18,6 +18,9 @@ from isotherm.llm.token_files import read_token_files, write_token_files
 from isotherm.operators.joins import measured
 from isotherm.session import cut_lineage, scratch_path
 
+# Documents whose word shingles are this much alike are copies of each other, in per cent.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose language cannot be told: those without text or letters."""
@@ -27,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates; rows without an id have no group and stay."""
-    rows = group_near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+    rows = group_near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT).where("doc_id is not null").groupBy("doc_id")
     ids = cut_lineage(rows.agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
     # Most texts stay where they are: only ids that go or repeat are looked up.
     once = docs.join(measured(ids.where("not kept or n > 1").select("doc_id")), "doc_id", "left_anti")

@@ -1,7 +1,7 @@
 """Near-duplicate documents through an inverted join of MinHash signatures.
 
 Documents are posted under each (coordinate, value) pair of their signatures.
-Two texts as similar as asked agree in at least ``MIN_MATCHES`` coordinates, so
+Two texts as similar as asked agree in at least ``least_matches`` coordinates, so
 three steps leave out most postings without losing such a pair:
 
 * a value that only one text has leads nowhere, and a text with too few shared
@@ -17,7 +17,9 @@ Every link is confirmed on the full shingle sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,18 +34,31 @@ from isotherm.operators.joins import measured
 from isotherm.session import cut_lineage
 
 COORDINATES = 128
-# At a similarity of 0.85, 109 coordinates agree on average and fewer than 94 in one pair of 10,000.
-MIN_MATCHES = 94
-# The first look posts only these; a partner agrees in at least FIRST_MATCHES of them.
+# Share of the pairs just as similar as asked that may agree in fewer coordinates than are required.
+MISSED = 1 / 4_000
+# The first look posts only these; a partner agrees in all that are required but the others.
 FIRST_COORDINATES = 48
-FIRST_MATCHES = MIN_MATCHES - (COORDINATES - FIRST_COORDINATES)
+# Below this similarity a partner need not agree in any coordinate of the first look.
+LEAST_PERCENT = 80
 # Texts of one list that are compared at once; longer lists are compared block by block.
 BLOCK = 512
 
 # Texts that meet in open lists are also compared by a finer sketch, of one byte a coordinate.
 SKETCH_COORDINATES = 512
-# At a similarity of 0.85, 436 bytes agree on average and fewer than 400 in one pair of 100,000.
-SKETCH_MATCHES = 400
+SKETCH_MISSED = 1 / 50_000
+
+
+@lru_cache
+def least_matches(percent: int, coordinates: int = COORDINATES, missed: float = MISSED) -> int:
+    """In how many coordinates all but a share ``missed`` of the pairs ``percent`` per cent alike agree at least."""
+    alike = percent / 100
+    below, k = 0.0, 0
+    while k < coordinates:
+        below += math.comb(coordinates, k) * alike**k * (1 - alike) ** (coordinates - k)
+        if below > missed:
+            break
+        k += 1
+    return k
 
 
 def _hash_functions(seed: int, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,10 +141,12 @@ def _shared(posted: DataFrame) -> DataFrame:
     return posted.join(counts, "key")
 
 
-def _prefixes(texts: DataFrame) -> DataFrame:
+def _prefixes(texts: DataFrame, percent: int) -> DataFrame:
     """The lists in which every possible pair meets: ``key``, ``text_id``, and how typical the text is."""
+    matches = least_matches(percent)
+    first_matches = matches - (COORDINATES - FIRST_COORDINATES)
     first = _shared(_post(texts, FIRST_COORDINATES)).groupBy("text_id").agg(F.count("*").alias("m"))
-    candidates = cut_lineage(texts.join(first.where(F.col("m") >= FIRST_MATCHES).select("text_id"), "text_id"))
+    candidates = cut_lineage(texts.join(first.where(F.col("m") >= first_matches).select("text_id"), "text_id"))
     own = Window.partitionBy("text_id")
     ranked = _shared(_post(candidates, COORDINATES)).withColumns(
         {
@@ -138,7 +155,7 @@ def _prefixes(texts: DataFrame) -> DataFrame:
             "place": F.row_number().over(own.orderBy("n", "key")),
         }
     )
-    kept = ranked.where(F.col("place") <= F.col("m") - (MIN_MATCHES - 1)).select("key", "text_id", "typical")
+    kept = ranked.where(F.col("place") <= F.col("m") - (matches - 1)).select("key", "text_id", "typical")
     return cut_lineage(kept)
 
 
@@ -151,7 +168,6 @@ def _apart(
     of two sets is a metric, so texts whose distances from a common centre differ by
     more than linked texts may be apart are not linked.
     """
-    furthest = 1 - percent / 100 + 1e-9
     grouped = postings.join(groups.withColumnsRenamed({"node": "text_id", "component": "group"}), "text_id", "left")
     grouped = cut_lineage(grouped.select("key", "text_id", F.coalesce("group", "text_id").alias("group")))
     lists = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"))
@@ -175,12 +191,12 @@ def _apart(
     columns = ["key", "low", "high", "block", "text_id", "group", "posted_low", "posted_high", "signature", "sketch", "centre", "distance"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _compare_units(batches, furthest)
+        return _compare_units(batches, percent)
 
     return ordered.select(*columns).mapInArrow(compare, "a long, b long")
 
 
-def _compare_units(batches: Iterator[pa.RecordBatch], furthest: float) -> Iterator[pa.RecordBatch]:
+def _compare_units(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Compares the texts of each unit; rows of a unit follow each other."""
     carried: pa.Table | None = None
     for batch in batches:
@@ -189,14 +205,16 @@ def _compare_units(batches: Iterator[pa.RecordBatch], furthest: float) -> Iterat
         unit = np.stack([table[name].to_numpy().astype(np.int64) for name in ("key", "low", "high")])
         starts = np.flatnonzero(np.concatenate([[True], (unit[:, 1:] != unit[:, :-1]).any(axis=0)]))
         carried = table.slice(starts[-1])
-        yield from _pairs(table.slice(0, starts[-1]), starts, furthest)
+        yield from _pairs(table.slice(0, starts[-1]), starts, percent)
     if carried is not None:
-        yield from _pairs(carried, np.array([0, carried.num_rows]), furthest)
+        yield from _pairs(carried, np.array([0, carried.num_rows]), percent)
 
 
-def _pairs(table: pa.Table, starts: np.ndarray, furthest: float) -> Iterator[pa.RecordBatch]:
+def _pairs(table: pa.Table, starts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
+    furthest = 1 - percent / 100 + 1e-9
+    matches, sketch_matches = least_matches(percent), least_matches(percent, SKETCH_COORDINATES, SKETCH_MISSED)
     keys, low, high, blocks, ids, groups = (table[k].to_numpy() for k in range(6))
     centres, distances = table["centre"].to_numpy(), table["distance"].to_numpy()
     halves = np.stack([table["posted_low"].to_numpy(), table["posted_high"].to_numpy()], axis=1)
@@ -219,11 +237,11 @@ def _pairs(table: pa.Table, starts: np.ndarray, furthest: float) -> Iterator[pa.
                 others = others[~(too_far & (centres[others] == centres[k]))]
             if len(others):
                 same = signatures[others] == signatures[k]
-                near = same.sum(axis=1) >= MIN_MATCHES
+                near = same.sum(axis=1) >= matches
                 # A pair that meets in several lists is reported by the one of the first coordinate.
                 meets = np.argmax(same & posted[others] & posted[k], axis=1)
                 near = others[near & (meets == keys[k] >> 32)]
-                near = near[(sketches[near] == sketches[k]).sum(axis=1) >= SKETCH_MATCHES]
+                near = near[(sketches[near] == sketches[k]).sum(axis=1) >= sketch_matches]
                 found.append(np.stack([np.full(len(near), ids[k]), ids[near]]))
     if found:
         a, b = np.concatenate(found, axis=1)
@@ -267,13 +285,13 @@ def group_near_duplicates(
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     Two documents are linked when their sets of ``width``-word shingles are at least
-    ``percent`` per cent alike (intersection over union; 85 or more). A component is
+    ``percent`` per cent alike (intersection over union; ``LEAST_PERCENT`` or more). A component is
     all that links reach; its id is its smallest document id, and only that document
     is ``kept``. A text with fewer words is one shingle. Texts that are NULL or have
     no words are linked with nothing and kept. Rows that share an id are one document.
     """
-    if percent < 85:
-        raise ValueError("signatures are matched for a similarity of at least 85 per cent")
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"signatures are matched for a similarity of at least {LEAST_PERCENT} per cent")
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     signed = cut_lineage(_sign(docs, width))
     same = signed.where("digest is not null").groupBy("digest")
@@ -283,7 +301,7 @@ def group_near_duplicates(
             "text_id", F.monotonically_increasing_id()
         )
     )
-    postings = _prefixes(texts)
+    postings = _prefixes(texts, percent)
     centre = postings.groupBy("key").agg(F.max(F.struct("typical", "text_id")).alias("centre"))
     centre = centre.select("key", F.col("centre.typical").alias("rank"), F.col("centre.text_id").alias("b"))
     stars = postings.join(centre, "key").select(F.col("text_id").alias("a"), "b", "rank").where("a != b").distinct()

@@ -3,7 +3,7 @@
 import numpy as np
 
 import corpus_pipeline
-from isotherm.llm import language
+from isotherm.llm import language, near_duplicates
 
 
 def test_sliced_texts_count_like_whole_ones(monkeypatch):
@@ -22,3 +22,25 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["1", "3", "4", "None", "None"]
+
+
+def test_four_fifths_alike_is_a_copy(spark):
+    words = [f"word{k}" for k in range(400)]
+    # Each changed word changes five of 396 shingles: 8 changes leave 356 of 436 in common, 11 leave 341 of 451.
+    close, far = list(words), list(words)
+    for k in range(8):
+        close[20 + 40 * k] = f"close{k}"
+    for k in range(11):
+        far[15 + 30 * k] = f"far{k}"
+    rows = [(k, " ".join(text)) for k, text in enumerate([words, close, far])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
+def test_required_matches_follow_the_similarity():
+    wanted = {80: (86, 371), 85: (94, 400)}
+    for percent, (matches, sketch_matches) in wanted.items():
+        assert near_duplicates.least_matches(percent) == matches
+        sketch = near_duplicates.SKETCH_COORDINATES, near_duplicates.SKETCH_MISSED
+        assert near_duplicates.least_matches(percent, *sketch) == sketch_matches
