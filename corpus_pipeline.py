@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.decontamination import remove_passages
-from isotherm.llm.language import UNKNOWN, identify_language, learn_profiles
+from isotherm.llm.language import UNKNOWN, identify_language, learn_profiles, mark_letters
 from isotherm.llm.mixing import mix_sources, take_copies
 from isotherm.llm.near_duplicates import group_near_duplicates
 from isotherm.llm.queries import byte_level_tokenizer, table
@@ -23,8 +23,14 @@ NEAR_DUPLICATE_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: those without text or letters."""
-    predicted = identify_language(docs, learn_profiles(docs))
+    """Drops documents whose language cannot be told: those without text or letters.
+
+    Where no document is labelled there are no languages to tell apart, and all texts with letters stay.
+    """
+    profiles = cut_lineage(learn_profiles(docs))
+    if profiles.isEmpty():
+        return mark_letters(docs).where("has_letters").select(*docs.columns)
+    predicted = identify_language(docs, profiles)
     return predicted.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -151,6 +151,15 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text_col: str = "tex
     return with_batch_columns(docs, [text_col], fields, start)
 
 
+def mark_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``has_letters``: whether the text has any letter at all. NULL texts have none."""
+
+    def start():
+        return lambda texts: [pa.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], pa.bool_())]
+
+    return with_batch_columns(docs, [text_col], [T.StructField("has_letters", T.BooleanType())], start)
+
+
 def is_held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document is kept out of training: one fold by the CRC-32 of its id; rows without an id are."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 0, F.lit(True))

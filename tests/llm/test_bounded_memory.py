@@ -44,3 +44,11 @@ def test_required_matches_follow_the_similarity():
         assert near_duplicates.least_matches(percent) == matches
         sketch = near_duplicates.SKETCH_COORDINATES, near_duplicates.SKETCH_MISSED
         assert near_duplicates.least_matches(percent, *sketch) == sketch_matches
+
+
+def test_texts_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None), (2, "漢字", None), (3, "12 + 3!", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
