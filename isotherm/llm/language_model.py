@@ -2,143 +2,189 @@
 
 A pair of words seen before scores its count over its first word's count. An
 unseen pair backs off: its second word's share of all words, times a fixed factor.
-Counts come from all documents. The model is a table; documents are scored by
-joining their word pairs to it and summing.
+Counts come from all documents, and every word has its own. The model is a table
+keyed by 64-bit hashes; documents are scored by joining their words and word pairs
+to it and summing. Only its most frequent rows, never more than a fixed number,
+are looked up where the text is read: they are most of what texts ask for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.shingles import WordHashes
+from isotherm.llm.arrow import bound_batches
+from isotherm.llm.shingles import MIX, SHIFT, WordHashes
 from isotherm.session import cut_lineage
 
 BACKOFF = 0.4
-# Known words make up at least one in this many words, so there are never more of them than this.
-VOCABULARY_SHARE = 200_000
-# Pairs this frequent or more, and so no more than this many, are scored where the text is read.
+# Words and pairs that are one in this many words or more, and so no more than this many of each, are
+# looked up where the text is read.
 FREQUENT_SHARE = 1_000_000
+# Words that are one in this many or more begin and end too many pairs for one task.
+COMMON_SHARE = 100_000
 # A pair seen once is no evidence: it is usually the very text that is being scored.
 LEAST_COUNT = 2
-WORD_BITS = 20
-# Words or pairs gathered by a task before it adds up equal ones.
+# Words and pairs gathered by a task before it adds up equal ones, and rows that it passes on at once.
 GATHERED = 4_000_000
+PASSED_ON = 200_000
 
 
-def _counted(docs: DataFrame, start: Callable[[], Callable[[str], np.ndarray]]) -> DataFrame:
-    """``key`` and ``n`` over all texts, added up within each task before anything moves."""
+def _grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second words: each word alone, with 0 as its second, and then each pair of neighbours."""
+    return np.concatenate([words, words[:-1]]), np.concatenate([np.zeros_like(words), words[1:]])
+
+
+def _keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each word or pair."""
+    mixed = first * MIX
+    mixed = (mixed ^ (mixed >> SHIFT) ^ second) * MIX
+    return (mixed ^ (mixed >> SHIFT)).view(np.int64)
+
+
+def _counted(docs: DataFrame) -> DataFrame:
+    """``first``, ``second`` and ``n`` of all words and pairs, added up within each task before anything moves.
+
+    The row with 0 for both has the number of all words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of = start()
-        gathered: list[np.ndarray] = []
-        size = 0
+        hashes = WordHashes()
+        gathered: list[tuple[np.ndarray, np.ndarray]] = []
+        size = n_words = 0
 
         def totals() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(gathered), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], names=["key", "n"])
+            first, second = (np.concatenate(side) for side in zip(*gathered, strict=True))
+            _, places, counts = np.unique(_keys(first, second), return_index=True, return_counts=True)
+            columns = [np.append(first[places], np.uint64(0)), np.append(second[places], np.uint64(0)), np.append(counts, n_words)]
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["first", "second", "n"])
 
         for batch in batches:
             for text in batch.column(0):
-                gathered.append(keys_of(text.as_py()))
-                size += len(gathered[-1])
+                words = hashes.of_text(text.as_py())
+                gathered.append(_grams(words))
+                n_words += len(words)
+                size += 2 * len(words)
                 if size >= GATHERED:
                     yield totals()
-                    gathered, size = [], 0
+                    gathered, size, n_words = [], 0, 0
         if gathered:
             yield totals()
 
-    counted = docs.where("text is not null").select("text").mapInArrow(run, "key long, n long")
-    return counted.groupBy("key").agg(F.sum("n").alias("n"))
+    counted = docs.where("text is not null").select("text").mapInArrow(run, "first long, second long, n long")
+    return counted.groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
-def _pair_keys(words: np.ndarray) -> np.ndarray:
-    """Keys of neighbouring known words; pairs with an unknown word have none."""
-    first, second = words[:-1].astype(np.int64), words[1:].astype(np.int64)
-    return ((first << WORD_BITS) | second)[(first > 0) & (second > 0)]
+def _with_log(pairs: DataFrame, side: str, words: DataFrame, common: int) -> DataFrame:
+    """``pairs`` with ``log_<side>``, the logarithm of how often that word of theirs was seen.
 
+    Words seen ``common`` times or more are broadcast. Their pairs are spread by their own hash over the
+    join with the other words, so that no task gets all pairs of one word.
+    """
+    logs = words.select(F.col("first").alias("word"), F.ln("n").alias("log"), "n")
+    near = logs.where(F.col("n") >= common).select(F.col("word").alias("near_word"), F.col("log").alias("near"))
+    far = logs.where(F.col("n") < common).select(F.col("word").alias("far_word"), F.col("log").alias("far"))
+    joined = pairs.join(F.broadcast(near), F.col(side) == F.col("near_word"), "left")
+    asked = F.when(F.col("near").isNull(), F.col(side)).otherwise(F.xxhash64("first", "second"))
+    joined = joined.withColumn("asked", asked).join(far, F.col("asked") == F.col("far_word"), "left")
+    return joined.select(*pairs.columns, F.coalesce("near", "far").alias(f"log_{side}"))
 
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_words`` and ``score``: the mean natural logarithm of the word scores.
 
-    Words are split at ASCII white space, ASCII letters in lower case. Words rarer
-    than one in ``VOCABULARY_SHARE`` are unknown and count as often as the rarest
-    known one might. Texts that are NULL or have no words have 0 words and a NULL
-    score. Rows that share an id are scored as one document.
+def _model(counts: DataFrame, total: int) -> DataFrame:
+    """``key``, ``n`` and ``value`` of words and pairs seen ``LEAST_COUNT`` times or more.
+
+    A word's value is the logarithm of its count; that of a word seen once is 0. A
+    pair's value is what its score gains over backing off.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    spark = docs.sparkSession
+    words = counts.where("second = 0 and first != 0")
+    common = max(LEAST_COUNT, -(-total // COMMON_SHARE))
+    pairs = _with_log(_with_log(counts.where("second != 0"), "first", words, common), "second", words, common)
+    gain = F.ln("n") - F.col("log_first") - F.col("log_second") + float(np.log(max(total, 1)) - np.log(BACKOFF))
+    valued = words.withColumn("value", F.ln("n")).union(pairs.select("first", "second", "n", gain.alias("value")))
 
-    def word_hashes():
-        hashes = WordHashes()
-        return lambda text: hashes.of_text(text).view(np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = (batch.column(k).to_numpy().view(np.uint64) for k in range(2))
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(first, second)), *batch.columns[2:]], names=["key", "n", "value"])
+
+    return cut_lineage(valued.mapInArrow(run, "key long, n long, value double"))
 
-    words = cut_lineage(_counted(docs, word_hashes))
-    total = words.agg(F.sum("n")).first()[0] or 0
-    rarest = max(1, -(-total // VOCABULARY_SHARE))
-    known = words.where(F.col("n") >= rarest).orderBy("key").toPandas()
-    numbers = {int(key) & (1 << 64) - 1: k for k, key in enumerate(known["key"], 1)}
-    log_counts = np.log(np.concatenate([[rarest], known["n"].to_numpy(np.float64)]))
-    shared = spark.sparkContext.broadcast((numbers, log_counts))
 
-    def pairs():
-        hashes = WordHashes(shared.value[0])
-        return lambda text: _pair_keys(hashes.of_text(text))
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``n_words`` and ``score``: the mean natural logarithm of the word scores.
 
-    model = cut_lineage(_counted(docs, pairs).where(F.col("n") >= LEAST_COUNT))
+    Words are split at ASCII white space, ASCII letters in lower case. Pairs seen
+    once in all documents back off. Texts that are NULL or have no words have 0
+    words and a NULL score. Rows that share an id are scored as one document.
+    """
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    spark = docs.sparkSession
+    bound_batches(spark)
+    is_total = (F.col("first") == 0) & (F.col("second") == 0)
+    counts = cut_lineage(_counted(docs).where((F.col("n") >= LEAST_COUNT) | is_total))
+    total = counts.where(is_total).agg(F.sum("n")).first()[0] or 0
+    model = _model(counts, total)
     often = max(LEAST_COUNT, -(-total // FREQUENT_SHARE))
-    frequent = model.where(F.col("n") >= often).orderBy("key").toPandas()
-    near = spark.sparkContext.broadcast((frequent["key"].to_numpy(np.int64), np.log(frequent["n"].to_numpy(np.float64))))
+    frequent = model.where(F.col("n") >= often).select("key", "value").orderBy("key").toPandas()
+    near = spark.sparkContext.broadcast((frequent["key"].to_numpy(np.int64), frequent["value"].to_numpy(np.float64)))
     log_total, log_backoff = float(np.log(max(total, 1))), float(np.log(BACKOFF))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's sum as far as it is known here, and the pairs that the model must still be asked for.
-
-        ``gain`` is what a pair adds, besides the logarithm of its count, if the model has it.
-        """
-        numbers, logs = shared.value
-        keys, key_logs = near.value
-        hashes = WordHashes(numbers)
+        """Each text's sum as far as it is known here, and the words and pairs that the model must still be asked for."""
+        known, values = near.value
+        hashes = WordHashes()
         n_texts = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                n_texts += 1
-                found = hashes.of_text(text.as_py() or "").astype(np.int64)
-                backed_off = logs[found] - log_total
-                base = float(backed_off.sum()) + log_backoff * max(0, len(found) - 1)
-                asked, times = np.unique(_pair_keys(found), return_counts=True)
-                gain = -logs[asked >> WORD_BITS] - (logs[asked & (1 << WORD_BITS) - 1] - log_total + log_backoff)
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-                    here = keys[at] == asked
-                    base += float(((key_logs[at] + gain) * times)[here].sum())
-                    asked, times, gain = asked[~here], times[~here], gain[~here]
-                # The first row carries the text's own sum under a negative key, which the model lacks
-                # and which differs from text to text; the others ask for one pair each.
-                n = len(asked)
+            ids = batch.column("doc_id")
+            rows: list[tuple[np.ndarray, np.ndarray]] = []
+            own: list[tuple[int, int, float]] = []
+            size = 0
+
+            def passed_on() -> Iterator[pa.RecordBatch]:
+                # Rows with a sum carry a text's own words and ask for nothing; their keys only spread them.
+                places, n_words, sums = zip(*own, strict=True)
+                asked, times = (np.concatenate(side) for side in zip(*rows, strict=True))
+                owners = np.repeat(np.array(places), [len(keys) for keys, _ in rows])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([doc_id.as_py()] * (n + 1), pa.int64()),
-                        pa.array([-n_texts, *asked.tolist()], pa.int64()),
-                        pa.array(np.concatenate([[len(found)], times]).astype(np.int64)),
-                        pa.array(np.concatenate([[base], gain])),
+                        ids.take(pa.array(np.concatenate([places, owners]))),
+                        pa.array(np.concatenate([n_texts - np.arange(len(own)), asked])),
+                        pa.array(np.concatenate([n_words, times])),
+                        pa.concat_arrays([pa.array(sums, pa.float64()), pa.nulls(len(asked), pa.float64())]),
                     ],
-                    names=["doc_id", "key", "times", "value"],
+                    names=["doc_id", "key", "times", "own"],
                 )
 
-    asked = docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        run, "doc_id long, key long, times long, value double"
-    )
-    own = F.col("key") < 0
-    rare = model.where(F.col("n") < often)
+            for place, text in enumerate(batch.column("text")):
+                n_texts += 1
+                words = hashes.of_text(text.as_py() or "")
+                asked, times = np.unique(_keys(*_grams(words)), return_counts=True)
+                base = log_backoff * max(0, len(words) - 1) - log_total * len(words)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+                    here = known[at] == asked
+                    base += float((values[at] * times)[here].sum())
+                    asked, times = asked[~here], times[~here]
+                rows.append((asked, times))
+                own.append((place, len(words), base))
+                size += len(asked)
+                if size >= PASSED_ON:
+                    yield from passed_on()
+                    rows, own, size = [], [], 0
+            if own:
+                yield from passed_on()
+
+    asked = docs.mapInArrow(run, "doc_id long, key long, times long, own double")
+    rare = model.where(F.col("n") < often).select("key", "value")
+    is_own = F.col("own").isNotNull()
     scored = asked.join(rare, "key", "left").select(
         "doc_id",
-        F.when(own, F.col("times")).otherwise(0).alias("words"),
-        F.when(own, F.col("value")).otherwise(F.coalesce(F.col("times") * (F.ln("n") + F.col("value")), F.lit(0.0))).alias("part"),
+        F.when(is_own, F.col("times")).otherwise(0).alias("words"),
+        F.when(is_own, F.col("own")).otherwise(F.coalesce(F.col("times") * F.col("value"), F.lit(0.0))).alias("part"),
     )
     summed = scored.groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("part").alias("total"))
     return summed.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

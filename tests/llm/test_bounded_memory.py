@@ -1,9 +1,13 @@
 """Whole results from texts that are worked on in parts, and from repeated or missing document ids."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from isotherm.llm import language, near_duplicates
+from isotherm.llm import language, language_model, near_duplicates
 
 
 def test_sliced_texts_count_like_whole_ones(monkeypatch):
@@ -52,3 +56,23 @@ def test_texts_without_any_language_label_stay(spark):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("share", [1_000_000, 20])
+def test_rare_words_keep_their_own_counts(spark, monkeypatch, share):
+    # With a share of 20, most words and pairs are looked up by a join instead of where the text is read.
+    monkeypatch.setattr(language_model, "FREQUENT_SHARE", share)
+    monkeypatch.setattr(language_model, "COMMON_SHARE", share)
+    texts = ["the " * 210_000, "the rare pair", "a rare pair of words", "a word of the rare", "never seen", "rare"]
+    got = language_model.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    split = [text.split() for text in texts]
+    words = Counter(word for text in split for word in text)
+    pairs = Counter(pair for text in split for pair in zip(text, text[1:]))
+    scores = {}
+    for k, text in enumerate(split):
+        logs = [math.log(words[text[0]] / words.total())]
+        for first, second in zip(text, text[1:]):
+            n = pairs[first, second]
+            logs.append(math.log(n / words[first] if n > 1 else 0.4 * words[second] / words.total()))
+        scores[k] = (len(text), pytest.approx(sum(logs) / len(text)))
+    assert {row.doc_id: (row.n_words, row.score) for row in got.collect()} == scores
