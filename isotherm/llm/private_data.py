@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isotherm.llm.arrow import with_batch_columns
+from isotherm.operators.joins import measured
 from isotherm.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,8 +37,8 @@ CONTEXT_LETTERS = 60
 # A pattern is trusted when this share of its identifiers is of one kind, and it has enough of them.
 LEAST_SHARE = 0.8
 LEAST_SEEDS = 5
-# It also needs one in this many of all identifiers, so that there are never more trusted patterns than this.
-MAX_PATTERNS = 20_000
+# More trusted patterns than this stay in a table that texts are joined to.
+MAX_SHARED_PATTERNS = 20_000
 
 Span = tuple[int, int, int]
 
@@ -101,8 +102,11 @@ def pattern_before(text: str, start: int) -> str:
     return words[-1] if words else ""
 
 
-def learn_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """Trusted patterns and the kind each one announces, from all texts."""
+def learn_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int] | DataFrame:
+    """Trusted patterns and the kind each one announces, from all texts.
+
+    More than ``MAX_SHARED_PATTERNS`` are a stored table of ``pattern`` and ``announced``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,31 +127,34 @@ def learn_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
 
     met = docs.where(F.col(text_col).isNotNull()).select(text_col).mapInArrow(run, "pattern string, instance long, kind int")
     graph = cut_lineage(met.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")))
-    least = max(LEAST_SEEDS, -(-graph.count() // MAX_PATTERNS))
-    trusted: dict[str, int] = {}
+    n_trusted = 0
     while True:
         counts = [F.count_if(F.col("kind") == k).alias(name) for k, name in enumerate(KINDS)]
         scores = graph.groupBy("pattern").agg(F.count("*").alias("n"), *counts).withColumn("most", F.greatest(*KINDS))
-        good = scores.where((F.col("most") >= least) & (F.col("most") >= LEAST_SHARE * F.col("n")))
-        found = {row["pattern"]: [row[k] for k in KINDS].index(row["most"]) for row in good.collect()}
-        if len(found) <= len(trusted):
-            return found or trusted
-        trusted = found
+        good = scores.where((F.col("most") >= LEAST_SEEDS) & (F.col("most") >= LEAST_SHARE * F.col("n")))
+        announced = (F.array_position(F.array(*KINDS), F.col("most")) - 1).cast("int").alias("announced")
+        trusted = measured(good.select("pattern", announced))
+        n_found = trusted.count()
+        # Identifiers only ever become known, so a trusted pattern stays trusted.
+        if n_found <= n_trusted:
+            return trusted if n_found > MAX_SHARED_PATTERNS else {row["pattern"]: row["announced"] for row in trusted.collect()}
+        n_trusted = n_found
         # What follows a trusted pattern is known from now on, wherever else it stands.
-        kinds = docs.sparkSession.createDataFrame(list(found.items()), "pattern string, announced int")
-        new = graph.where("kind is null").join(F.broadcast(kinds), "pattern").groupBy("instance").agg(F.min("announced").alias("learnt"))
+        new = graph.where("kind is null").join(trusted, "pattern").groupBy("instance").agg(F.min("announced").alias("learnt"))
         graph = cut_lineage(
             graph.join(new, "instance", "left").select("pattern", "instance", F.coalesce("kind", "learnt").alias("kind"))
         )
 
 
-def find_private_data(docs: DataFrame, patterns: dict[str, int], text_col: str = "text") -> DataFrame:
+def find_private_data(docs: DataFrame, patterns: dict[str, int] | DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``format_spans`` and ``learnt_spans``: arrays of kind, start and end (code points, end exclusive).
 
     Format spans follow fixed formats alone. Learnt spans are further identifiers
     that follow a trusted pattern; they never overlap a format span. NULL and empty
     texts have none. Existing columns with these names are replaced.
     """
+    if isinstance(patterns, DataFrame):
+        return _find_by_join(docs, patterns, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(patterns)
 
     def start():
@@ -174,6 +181,42 @@ def find_private_data(docs: DataFrame, patterns: dict[str, int], text_col: str =
     return with_batch_columns(docs, [text_col], fields, start)
 
 
+def _find_by_join(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
+    """``find_private_data`` with a table of patterns, which the identifiers of each text are joined to.
+
+    Equal texts have equal spans, so a digest stands for the text; texts move only if the caller keeps their column.
+    """
+
+    def start():
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            fixed, others, digests = [], [], []
+            for value in texts:
+                text = value.as_py() or ""
+                spans = format_spans(text)
+                found = ((pattern_before(text, a), a, b) for a, b in other_identifiers(text, spans))
+                fixed.append([{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in spans])
+                others.append([{"pattern": pattern, "start": a, "end": b} for pattern, a, b in found if pattern])
+                digests.append(xxhash.xxh3_128_digest(text.encode()))
+            candidates = pa.struct([("pattern", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+            return [pa.array(fixed, SPAN_ARROW), pa.array(others, pa.list_(candidates)), pa.array(digests, pa.binary())]
+
+        return compute
+
+    fields = [
+        T.StructField("format_spans", SPAN_TYPE),
+        T.StructField("_others", T.ArrayType(T.StructType.fromDDL("pattern string, start long, end long"))),
+        T.StructField("_digest", T.BinaryType()),
+    ]
+    spotted = with_batch_columns(docs.drop("learnt_spans"), [text_col], fields, start)
+    others = spotted.select("_digest", F.inline("_others")).join(patterns, "pattern")
+    kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("announced") + 1).alias("kind")
+    # Copies of a text find the same spans again.
+    found = others.groupBy("_digest").agg(F.array_sort(F.collect_set(F.struct("start", kind, "end"))).alias("_found"))
+    spans = F.transform(F.coalesce("_found", F.array()), lambda s: F.struct(s["kind"], s["start"], s["end"]))
+    joined = spotted.join(found, "_digest", "left").withColumn("learnt_spans", spans.cast(SPAN_TYPE))
+    return joined.drop("_digest", "_others", "_found")
+
+
 SPAN_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 SPAN_TYPE = T.ArrayType(
     T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])

@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from isotherm.llm import language, language_model, near_duplicates
+from isotherm.llm import language, language_model, near_duplicates, private_data
 
 
 def test_sliced_texts_count_like_whole_ones(monkeypatch):
@@ -76,3 +77,21 @@ def test_rare_words_keep_their_own_counts(spark, monkeypatch, share):
             logs.append(math.log(n / words[first] if n > 1 else 0.4 * words[second] / words.total()))
         scores[k] = (len(text), pytest.approx(sum(logs) / len(text)))
     assert {row.doc_id: (row.n_words, row.score) for row in got.collect()} == scores
+
+
+def test_patterns_are_trusted_at_any_size(spark, monkeypatch):
+    # All addresses and numbers are made up for the test.
+    rows = [(k, f"write mailto: user{k}@mail.org today") for k in range(5)]
+    rows += [(k, "or mailto: user77(at)mail.org and mailto: user77(at)mail.org now") for k in (20, 20, 21)] + [(22, None)]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    others = spark.range(100, 120_100).select(F.col("id").alias("doc_id"), F.concat(F.lit("part number-"), "id").alias("text"))
+    patterns = private_data.learn_patterns(data.union(others))
+    assert patterns == {"mailto:": 0}
+    wanted = private_data.find_private_data(data, patterns)
+    monkeypatch.setattr(private_data, "MAX_SHARED_PATTERNS", 0)
+    stored = private_data.learn_patterns(data)
+    assert [tuple(row) for row in stored.collect()] == [("mailto:", 0)]
+    got = private_data.find_private_data(data, stored)
+    assert got.schema.names == wanted.schema.names
+    assert sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
+    assert wanted.where(F.size("learnt_spans") == 2).count() == 3
