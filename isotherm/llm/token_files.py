@@ -112,13 +112,15 @@ def trained_dictionary(samples: Sequence[bytes]) -> bytes:
 
 
 def shared_dictionary(docs: DataFrame, encoder: TextEncoder, id_col: str, text_col: str, end_id: int) -> bytes:
-    """The dictionary trained on a hash-chosen sample of documents, bounded in number and length.
+    """The dictionary trained on one slice from a hash-chosen place of each of a hash-chosen sample of documents.
 
     It only affects how small the files are, never what they hold.
     """
     step = max(1, docs.count() // DICTIONARY_DOCS)
     chosen = docs.where(F.pmod(F.xxhash64(id_col), F.lit(step)) == 0).limit(2 * DICTIONARY_DOCS)
-    rows = chosen.select(F.substring(text_col, 1, DICTIONARY_CHARS)).collect()
+    places = F.greatest(F.lit(1), F.length(text_col) - DICTIONARY_CHARS + 1)
+    begin = (F.pmod(F.xxhash64(id_col, F.lit("place")), places) + 1).cast("int")
+    rows = chosen.select(F.substring(F.col(text_col), begin, F.lit(DICTIONARY_CHARS))).collect()
     return trained_dictionary(sorted(encoder.encode(row[0], end_id) for row in rows))
 
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from isotherm.llm import language, language_model, near_duplicates, private_data
+from isotherm.llm import language, language_model, near_duplicates, private_data, token_files
+from isotherm.llm.queries import byte_level_tokenizer
 
 
 def test_sliced_texts_count_like_whole_ones(monkeypatch):
@@ -95,3 +96,15 @@ def test_patterns_are_trusted_at_any_size(spark, monkeypatch):
     assert got.schema.names == wanted.schema.names
     assert sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
     assert wanted.where(F.size("learnt_spans") == 2).count() == 3
+
+
+def test_token_dictionary_learns_from_all_parts_of_texts(spark):
+    with open(byte_level_tokenizer(), encoding="utf-8") as file:
+        encoder = token_files.encoder_of(file.read())
+    beginning = "same " * token_files.DICTIONARY_CHARS
+
+    def dictionary(ending: str) -> bytes:
+        docs = spark.createDataFrame([(k, beginning + ending * 20_000) for k in range(8)], "doc_id long, text string")
+        return token_files.shared_dictionary(docs, encoder, "doc_id", "text", end_id=2)
+
+    assert dictionary("river ") != dictionary("mountain ")
