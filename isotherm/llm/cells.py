@@ -39,6 +39,8 @@ def meet(
     Rows whose key the other side lacks are left out before anything is shuffled by key.
     """
     bound_batches(left.sparkSession)
+    # New names for all columns: both tables may come from the same one.
+    left, right = (table.select(*(F.col(name).alias(name) for name in table.columns)) for table in (left, right))
     sizes = left.groupBy(*keys).agg(F.count("*").alias("n_left"))
     sizes = sizes.join(right.groupBy(*keys).agg(F.count("*").alias("n_right")), list(keys))
     parts = [F.ceil(F.col(n) / most).alias(f"{n}_parts") for n, most in zip(("n_left", "n_right"), most_rows, strict=True)]

@@ -17,6 +17,7 @@ from isotherm.llm.private_data import KINDS, count_kind, find_private_data, lear
 from isotherm.llm.token_counts import count_tokens
 from isotherm.llm.token_files import read_token_files, write_token_files
 from isotherm.llm.urls import Rule, filter_urls
+from isotherm.llm.vector_search import nearest_neighbours
 from isotherm.session import scratch_path
 
 
@@ -96,6 +97,12 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(table(spark, data_dir, "embeddings"), least_cosine=0.95)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    rows = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows.where("vec_id % 100 = 0"), rows, k=10)
+
+
 def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document's text is under a word-pair model of the whole corpus."""
     return score_documents(table(spark, data_dir, "documents"))
