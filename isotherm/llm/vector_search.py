@@ -151,15 +151,15 @@ def _in_further_buckets(queries: DataFrame, projections: int, width: float, leas
                         numbers.append([table] * len(visits))
                         buckets.append(bucket_numbers(visits).tolist())
                 flat = [[value for part in parts for value in part] for parts in (owners, numbers, buckets)]
-                chosen = batch.select(["query", "vector"]).take(pa.array(flat[0], pa.int64()))
+                chosen = batch.take(pa.array(flat[0], pa.int64()))
                 new = [pa.array([matrix.shape[1]] * len(flat[0]), pa.int64()), *(pa.array(part, pa.int64()) for part in flat[1:])]
-                yield pa.RecordBatch.from_arrays([*chosen.columns, *new], names=["query", "vector", "length", "hash_table", "bucket"])
+                yield pa.RecordBatch.from_arrays([*chosen.columns, *new], names=[*batch.schema.names, "length", "hash_table", "bucket"])
 
-    return queries.mapInArrow(run, f"query long, vector array<double>, {POSTED}")
+    return queries.mapInArrow(run, f"query long, vector array<double>, radius double, {POSTED}")
 
 
 def _nearest_of(most: int):
-    """For each query of a group, the ``most`` nearest candidates of the group by exact distance."""
+    """For each query of a group, the ``most`` nearest candidates of the group by exact distance, none beyond its radius."""
 
     def compare(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         parts = []
@@ -169,12 +169,13 @@ def _nearest_of(most: int):
             ids, owners = ids.flatten().to_numpy(), np.repeat(np.arange(len(counts)), counts)
             [(_, matrix)] = rectangles(candidates.column("vector").combine_chunks())
             [(_, wanted)] = rectangles(queries.column("vector").combine_chunks())
-            for query, vector in zip(queries.column("query").to_numpy(), wanted, strict=True):
+            numbers, radii = (queries.column(name).to_numpy() for name in ("query", "radius"))
+            for query, radius, vector in zip(numbers, radii, wanted, strict=True):
                 apart = matrix - vector
                 distances = np.sqrt(np.einsum("ij,ij->i", apart, apart))[owners]
-                close = np.arange(len(ids))
                 if len(ids) > most:
-                    close = np.flatnonzero(distances <= np.partition(distances, most - 1)[most - 1])
+                    radius = min(radius, np.partition(distances, most - 1)[most - 1])
+                close = np.flatnonzero(distances <= radius)
                 close = close[np.lexsort((ids[close], distances[close]))[:most]]
                 parts.append((np.full(len(close), query), ids[close], distances[close]))
         columns = [np.concatenate(column) for column in zip(*parts, strict=True)] or [np.zeros(0)] * 3
@@ -220,7 +221,7 @@ def nearest_neighbours(
     searched = searched.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
     searched = cut_lineage(searched.groupBy("vector").agg(F.collect_list("id").alias("ids")))
     wanted = cut_lineage(wanted.distinct())
-    same = cut_lineage(wanted.groupBy("vector").agg(F.min("id").alias("query")))
+    same = cut_lineage(wanted.groupBy("vector").agg(F.min("id").alias("query"))).select("query", "vector")
 
     sample = searched.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
     spread = [HashTables(matrix.shape[1], 8, 1.0).positions(matrix).std(axis=0).mean() for _, matrix in rectangles(sample)]
@@ -234,9 +235,12 @@ def nearest_neighbours(
         found = meet(posted, visits, keys, _nearest_of(k + 1), "query long, vec_id long, score double", ("vector", "query"), GROUP_ROWS)
         return cut_lineage(_best(found, k + 1))
 
-    first = look(_in_own_buckets(same, projections, width))
+    unlimited = F.lit(float("inf"))
+    first = look(_in_own_buckets(same.withColumn("radius", unlimited), projections, width))
+    # What is farther away than enough candidates of the first look is not among the nearest.
     radius = first.where(F.col("rank") == k + 1).select("query", F.col("score").alias("radius"))
-    further = cut_lineage(_in_further_buckets(same.join(radius, "query", "left"), projections, width, least_success))
+    bounded = same.join(radius, "query", "left").withColumn("radius", F.coalesce("radius", unlimited))
+    further = cut_lineage(_in_further_buckets(bounded, projections, width, least_success))
     everywhere = posted.where("hash_table = 0").select(*keys).distinct()
     everywhere = further.where("bucket is null").drop("bucket").join(everywhere, ["length", "hash_table"])
     second = look(further.where("bucket is not null").unionByName(everywhere))
