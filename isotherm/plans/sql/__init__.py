@@ -1,8 +1,7 @@
 """Reference SQL of the queries, for DuckDB over the stored tables.
 
 Each ``<query>.sql`` file states in plain SQL what the query of the same name
-returns, over views named ``daily_temp``, ``weather_stations`` and
-``archive_files``. The tests run both and compare. Means use the same
+returns, over views named like the stored tables. The tests run both and compare. Means use the same
 order-independent formulas as the Spark code, so both engines agree to the bit.
 """
 

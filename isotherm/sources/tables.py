@@ -27,6 +27,19 @@ def read_weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(WEATHER_STATIONS).parquet(_table_path(data_dir, "weather_stations"))
 
 
+def read_all_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw daily observations of our own and the partner network (``partner_temp``) together."""
+    partner = spark.read.schema(DAILY_TEMP).parquet(_table_path(data_dir, "partner_temp"))
+    return read_daily_temp(spark, data_dir).unionByName(partner)
+
+
+def read_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both networks' station lists; a station in both is taken from ``weather_stations``."""
+    own = read_weather_stations(spark, data_dir)
+    partner = spark.read.schema(WEATHER_STATIONS).parquet(_table_path(data_dir, "partner_stations"))
+    return own.unionByName(partner.join(own.select("staid"), "staid", "left_anti"))
+
+
 def read_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered ZIP archives (``archive_files``) stored under ``data_dir``."""
     return spark.read.schema(ARCHIVE_FILES).parquet(_table_path(data_dir, "archive_files"))

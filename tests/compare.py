@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("daily_temp", "weather_stations", "archive_files")
+TABLES = ("daily_temp", "weather_stations", "archive_files", "partner_temp", "partner_stations")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
