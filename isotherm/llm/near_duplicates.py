@@ -41,7 +41,7 @@ FIRST_COORDINATES = 48
 # Below this similarity a partner need not agree in any coordinate of the first look.
 LEAST_PERCENT = 80
 # Texts of one list that are compared at once; longer lists are compared block by block.
-BLOCK = 512
+BLOCK = 4_096
 
 # Texts that meet in open lists are also compared by a finer sketch, of one byte a coordinate.
 SKETCH_COORDINATES = 512
