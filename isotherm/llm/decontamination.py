@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isotherm.llm.arrow import with_batch_columns
+from isotherm.llm.carry import bring_back, set_aside
 from isotherm.session import cut_lineage
 
 # ASCII letters in lower case, digits and all non-ASCII letters make words; every other ASCII byte separates them.
@@ -213,13 +214,15 @@ def mark_passages(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
+    cut: bool = False,
 ) -> DataFrame:
     """``docs`` with the passages that they share with test items.
 
     Adds ``n_words``, ``hit_spans`` (word positions, end exclusive) and ``hit_items``
     (ids as strings, sorted). A window is ``window`` consecutive words of an item; an
     item with fewer words is one window. NULL texts have no words, and items without
-    words match nothing. Existing columns with these names are replaced.
+    words match nothing. Existing columns with these names are replaced. With ``cut``,
+    the passages are also cut out of the texts, in the same pass.
     """
     items = items.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text"))
     items = items.where("id is not null and text is not null")
@@ -232,18 +235,18 @@ def mark_passages(
         if block:
             marked = cut_lineage(marked)
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        marked = _mark_block(marked, [tuple(row) for row in chosen], window, text_col)
+        marked = _mark_block(marked, [tuple(row) for row in chosen], window, text_col, cut and block + 1 == blocks)
     return marked
 
 
-def _mark_block(marked: DataFrame, items: list[tuple[str, str]], window: int, text_col: str) -> DataFrame:
+def _mark_block(marked: DataFrame, items: list[tuple[str, str]], window: int, text_col: str, cut: bool) -> DataFrame:
     shared = marked.sparkSession.sparkContext.broadcast(items)
 
     def start():
         automaton = PassageAutomaton(shared.value, window)
 
         def compute(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> list[pa.Array]:
-            counts, spans, owners = [], [], []
+            counts, spans, owners, left = [], [], [], []
             for text, old_spans, old_items in zip(texts, earlier_spans, earlier_items, strict=True):
                 n_words, new_spans, found = automaton.scan(text.as_py() or "")
                 if old_items.as_py():
@@ -252,11 +255,15 @@ def _mark_block(marked: DataFrame, items: list[tuple[str, str]], window: int, te
                 counts.append(n_words)
                 spans.append([{"start": a, "end": b} for a, b in new_spans])
                 owners.append(sorted(found))
-            return [pa.array(counts, pa.int64()), pa.array(spans, SPAN_ARROW), pa.array(owners, pa.list_(pa.string()))]
+                if cut:
+                    left.append(without_words(text.as_py(), new_spans) if new_spans else text.as_py())
+            marks = [pa.array(counts, pa.int64()), pa.array(spans, SPAN_ARROW), pa.array(owners, pa.list_(pa.string()))]
+            return [*marks, pa.array(left, pa.string())] if cut else marks
 
         return compute
 
-    return with_batch_columns(marked, [text_col, "hit_spans", "hit_items"], FIELDS, start)
+    fields = [*FIELDS, T.StructField(text_col, T.StringType())] if cut else FIELDS
+    return with_batch_columns(marked, [text_col, "hit_spans", "hit_items"], fields, start)
 
 
 def hit_words() -> F.Column:
@@ -276,18 +283,5 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_co
     smaller passage is cut out of its text and the rest of the document stays.
     Documents that share no window keep their text unchanged; columns stay as they are.
     """
-    marked = mark_passages(docs, items, window, text_col)
-
-    def start():
-        def compute(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
-            cut = [
-                without_words(text.as_py(), [(s["start"], s["end"]) for s in hits.as_py()]) if len(hits) else text.as_py()
-                for text, hits in zip(texts, spans, strict=True)
-            ]
-            return [pa.array(cut, pa.string())]
-
-        return compute
-
-    kept = marked.where(~is_contaminated())
-    cleaned = with_batch_columns(kept, [text_col, "hit_spans"], [T.StructField(text_col, T.StringType())], start)
-    return cleaned.select(*docs.columns)
+    marked = mark_passages(set_aside(docs, [text_col]), items, window, text_col, cut=True)
+    return bring_back(marked.where(~is_contaminated()), docs, [text_col])

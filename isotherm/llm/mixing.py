@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.ranking import global_row_number
+from isotherm.llm.carry import bring_back, set_aside
 from isotherm.session import cut_lineage
 
 # No document is taken more often than this.
@@ -122,7 +123,8 @@ def mix_sources(
     same rows give the same mix. Existing columns with these names are replaced.
     """
     added = ["size", "source_size", "target", "copies", "taken"]
-    docs = docs.drop(*added)
+    used = [id_col, source_col, text_col]
+    rows, docs = docs, set_aside(docs, used)
     # Buckets keep the rows of one source and length, perhaps a third of all, from meeting in one task.
     buckets = math.isqrt(docs.count()) + 1
     marked = docs.withColumns(
@@ -165,9 +167,10 @@ def mix_sources(
     mixed = marked.join(quotas, keys).withColumn(
         "copies", (F.col("whole") + (turn <= F.col("extra")).cast("long")).cast("int")
     )
-    return mixed.withColumn("taken", F.col("size") * F.col("copies")).select(*docs.columns, *added)
+    return bring_back(mixed.withColumn("taken", F.col("size") * F.col("copies")), rows, used, added)
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """Each row of a mix as often as it is taken."""
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("copy")
+    repeated = set_aside(mixed, ["copies"]).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return bring_back(repeated, mixed, ["copies"])

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm.carry import bring_back, set_aside
 from isotherm.llm.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -72,7 +73,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", h
     and path, no alias, and is allowed. Existing columns with these names are replaced.
     """
     added = ["host", "path", "rule", "verdict"]
-    pages = pages.drop(*added)
+    used = [url_col, html_col]
+    rows, pages = pages, set_aside(pages, used)
     url, host, path = F.col(url_col), F.col("host"), F.col("path")
     rule, verdict = rule_for(host, path, rules)
     judged = (
@@ -108,8 +110,5 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", h
     )
     undecided = judged.where("own is null and address is not null").select("address").distinct()
     inherited = undecided.join(components, "address", "left").withColumn("place", place).join(decided, "place")
-    return (
-        judged.join(inherited.select("address", "shared"), "address", "left")
-        .withColumn("verdict", F.coalesce("own", "shared", F.lit("allow")))
-        .select(*pages.columns, *added)
-    )
+    joined = judged.join(inherited.select("address", "shared"), "address", "left")
+    return bring_back(joined.withColumn("verdict", F.coalesce("own", "shared", F.lit("allow"))), rows, used, added)
