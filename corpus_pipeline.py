@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.llm.carry import bring_back, set_aside
 from isotherm.llm.decontamination import remove_passages
 from isotherm.llm.language import UNKNOWN, identify_language, learn_profiles, mark_letters
 from isotherm.llm.mixing import mix_sources, take_copies
@@ -29,9 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     profiles = cut_lineage(learn_profiles(docs))
     if profiles.isEmpty():
-        return mark_letters(docs).where("has_letters").select(*docs.columns)
-    predicted = identify_language(docs, profiles)
-    return predicted.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+        return bring_back(mark_letters(set_aside(docs, ["text"])).where("has_letters"), docs, ["text"])
+    predicted = identify_language(set_aside(docs, ["text"]), profiles)
+    return bring_back(predicted.where(F.col("lang_pred") != UNKNOWN), docs, ["text"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that sources meet their target weights."""
-    return take_copies(mix_sources(docs)).select(*docs.columns)
+    used = ["doc_id", "source", "text"]
+    return bring_back(take_copies(mix_sources(set_aside(docs, used))), docs, used)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
