@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import cleaning, extremes
-from isotherm.session import scratch_path
+from isotherm.session import cut_lineage, scratch_path
 from isotherm.sinks import writers
 from isotherm.sources.tables import read_daily_temp, read_weather_stations
 
@@ -63,8 +63,8 @@ def station_spread_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top5_temperature_changes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` stations with the widest spread, read from the stored cleaned table."""
-    return extremes.top_k_stations(stored_cleaned_observations(spark, data_dir), k)
+    """The ``k`` stations with the widest spread; the summary and detail CSVs are written to the checkpoint folder."""
+    return top5_report(spark, data_dir, scratch_path(spark, "top5"), k)
 
 
 def top5_station_detail(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -80,7 +80,7 @@ def top5_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 5) ->
     Returns the ranking.
     """
     cleaned = stored_cleaned_observations(spark, data_dir)
-    top = extremes.top_k_stations(cleaned, k).cache()
+    top = cut_lineage(extremes.top_k_stations(cleaned, k))
     if writers.export_summary(top, f"{out_dir}/summary"):
         writers.export_detail(extremes.top_station_detail(cleaned, top), f"{out_dir}/detail")
     return top
