@@ -63,8 +63,8 @@ def station_spread_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top5_temperature_changes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` stations with the widest spread; the summary and detail CSVs are written to the checkpoint folder."""
-    return top5_report(spark, data_dir, scratch_path(spark, "top5"), k)
+    """The ``k`` stations with the widest spread, read from the stored cleaned table."""
+    return extremes.top_k_stations(stored_cleaned_observations(spark, data_dir), k)
 
 
 def top5_station_detail(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -86,6 +86,11 @@ def top5_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 5) ->
     return top
 
 
+def reported_top5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stations with the widest spread, after their summary and detail CSVs were written to the checkpoint folder."""
+    return top5_report(spark, data_dir, scratch_path(spark, "top5"))
+
+
 def country_spread_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by the widest station spread found in them."""
     ranking = extremes.station_spread_from_raw(read_daily_temp(spark, data_dir))
