@@ -1,10 +1,11 @@
 """Personal data in texts: fixed formats, and identifiers learnt from their contexts.
 
 E-mail addresses, IP addresses, card and phone numbers are found by format. These
-are seeds: the words before them are patterns. A pattern is trusted when nearly
-all identifiers that follow it are of one kind; what else follows a trusted
-pattern becomes an identifier of that kind, which may in turn make further
-patterns trusted.
+are seeds, and so are long hexadecimal strings, which are secrets where texts
+announce them as such. The word before a seed, with the signs between them, is a
+pattern: ``token=`` or ``mailto:``. A pattern is trusted when nearly all identifiers
+that follow it are of one kind; what else follows a trusted pattern becomes an
+identifier of that kind, which may in turn make further patterns trusted.
 """
 
 from __future__ import annotations
@@ -23,16 +24,20 @@ from isotherm.operators.joins import measured
 from isotherm.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
+# Secrets have no format of their own: a hexadecimal string may as well be a check sum. Only patterns reveal them.
+ALL_KINDS = (*KINDS, "secret")
+SECRET = ALL_KINDS.index("secret")
+SECRET_SEED = re.compile(r"(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}", re.IGNORECASE)
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# A word with a digit or an at sign, from its first letter on.
-IDENTIFIER = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+# A word with a digit or an at sign, from its first letter on; in name=value and name:value, the value.
+IDENTIFIER = re.compile(r"(?:(?<!\S)|(?<=[=:]))[^\s0-9@=:]*+[0-9@]\S*+")
 MARKS = "\"'.,;:!?()[]{}<>"
 LEAST_LETTERS = 6
-CONTEXT_LETTERS = 60
+QUOTES = str.maketrans("", "", "\"'`")
 
 # A pattern is trusted when this share of its identifiers is of one kind, and it has enough of them.
 LEAST_SHARE = 0.8
@@ -97,9 +102,14 @@ def other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]
 
 
 def pattern_before(text: str, start: int) -> str:
-    """The word before a place, in lower case; empty at the start of a text."""
-    words = text[max(0, start - CONTEXT_LETTERS) : start].lower().split()
-    return words[-1] if words else ""
+    """The word before a place and the signs after it, in lower case, without white space and quotes; empty without a word."""
+    end = start
+    while end and not text[end - 1].isalnum():
+        end -= 1
+    begin = end
+    while begin and text[begin - 1].isalnum():
+        begin -= 1
+    return "".join(text[begin:start].lower().translate(QUOTES).split()) if begin < end else ""
 
 
 def learn_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int] | DataFrame:
@@ -114,7 +124,9 @@ def learn_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int] |
             for value in batch.column(0):
                 text = value.as_py()
                 seeds = format_spans(text)
-                found = [*seeds, *((start, None, end) for start, end in other_identifiers(text, seeds))]
+                found: list[tuple[int, int | None, int]] = [*seeds]
+                for start, end in other_identifiers(text, seeds):
+                    found.append((start, SECRET if SECRET_SEED.fullmatch(text, start, end) else None, end))
                 for start, kind, end in found:
                     if pattern := pattern_before(text, start):
                         instance = xxhash.xxh3_64_intdigest(text[start:end].encode()) >> 1
@@ -129,10 +141,10 @@ def learn_patterns(docs: DataFrame, text_col: str = "text") -> dict[str, int] |
     graph = cut_lineage(met.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")))
     n_trusted = 0
     while True:
-        counts = [F.count_if(F.col("kind") == k).alias(name) for k, name in enumerate(KINDS)]
-        scores = graph.groupBy("pattern").agg(F.count("*").alias("n"), *counts).withColumn("most", F.greatest(*KINDS))
+        counts = [F.count_if(F.col("kind") == k).alias(name) for k, name in enumerate(ALL_KINDS)]
+        scores = graph.groupBy("pattern").agg(F.count("*").alias("n"), *counts).withColumn("most", F.greatest(*ALL_KINDS))
         good = scores.where((F.col("most") >= LEAST_SEEDS) & (F.col("most") >= LEAST_SHARE * F.col("n")))
-        announced = (F.array_position(F.array(*KINDS), F.col("most")) - 1).cast("int").alias("announced")
+        announced = (F.array_position(F.array(*ALL_KINDS), F.col("most")) - 1).cast("int").alias("announced")
         trusted = measured(good.select("pattern", announced))
         n_found = trusted.count()
         # Identifiers only ever become known, so a trusted pattern stays trusted.
@@ -172,7 +184,7 @@ def find_private_data(docs: DataFrame, patterns: dict[str, int] | DataFrame, tex
                         if kind is not None:
                             more.append((first, kind, last))
                 for column, found in ((fixed, spans), (learnt, more)):
-                    column.append([{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in found])
+                    column.append([{"kind": ALL_KINDS[kind], "start": a, "end": b} for a, kind, b in found])
             return [pa.array(fixed, SPAN_ARROW), pa.array(learnt, SPAN_ARROW)]
 
         return compute
@@ -194,7 +206,7 @@ def _find_by_join(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFr
                 text = value.as_py() or ""
                 spans = format_spans(text)
                 found = ((pattern_before(text, a), a, b) for a, b in other_identifiers(text, spans))
-                fixed.append([{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in spans])
+                fixed.append([{"kind": ALL_KINDS[kind], "start": a, "end": b} for a, kind, b in spans])
                 others.append([{"pattern": pattern, "start": a, "end": b} for pattern, a, b in found if pattern])
                 digests.append(xxhash.xxh3_128_digest(text.encode()))
             candidates = pa.struct([("pattern", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -209,7 +221,7 @@ def _find_by_join(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFr
     ]
     spotted = with_batch_columns(docs.drop("learnt_spans"), [text_col], fields, start)
     others = spotted.select("_digest", F.inline("_others")).join(patterns, "pattern")
-    kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("announced") + 1).alias("kind")
+    kind = F.element_at(F.array(*map(F.lit, ALL_KINDS)), F.col("announced") + 1).alias("kind")
     # Copies of a text find the same spans again.
     found = others.groupBy("_digest").agg(F.array_sort(F.collect_set(F.struct("start", kind, "end"))).alias("_found"))
     spans = F.transform(F.coalesce("_found", F.array()), lambda s: F.struct(s["kind"], s["start"], s["end"]))
@@ -225,7 +237,7 @@ SPAN_TYPE = T.ArrayType(
 
 def spans_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined with commas, by start and then kind."""
-    order = F.array(*map(F.lit, KINDS))
+    order = F.array(*map(F.lit, ALL_KINDS))
     keyed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(order, s["kind"]), s["kind"].alias("kind"), s["end"].alias("end")))
     return F.array_join(F.transform(F.array_sort(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
