@@ -1,8 +1,11 @@
 """Scores of documents under a word-pair language model with stupid backoff.
 
-A pair of words seen before scores its count over its first word's count. An
-unseen pair backs off: its second word's share of all words, times a fixed factor.
-Counts come from all documents, and every word has its own. The model is a table
+Each word of a text is scored by what all documents say apart from that one place:
+a pair of words that also stands elsewhere scores its count over its first word's
+count, each without the place itself. A pair that stands nowhere else backs off: its
+second word's share of all other words, times a fixed factor. A word that stands
+nowhere else counts as half a word. Every word and pair is counted, and one seen
+once needs no row in the model, since nothing is left of it. The model is a table
 keyed by 64-bit hashes; documents are scored by joining their words and word pairs
 to it and summing. Only its most frequent rows, never more than a fixed number,
 are looked up where the text is read: they are most of what texts ask for.
@@ -27,8 +30,10 @@ BACKOFF = 0.4
 FREQUENT_SHARE = 1_000_000
 # Words that are one in this many or more begin and end too many pairs for one task.
 COMMON_SHARE = 100_000
-# A pair seen once is no evidence: it is usually the very text that is being scored.
+# Without the place that is scored, nothing is left of what is seen fewer times.
 LEAST_COUNT = 2
+# What a word counts that stands nowhere else.
+UNSEEN = 0.5
 # Words and pairs gathered by a task before it adds up equal ones, and rows that it passes on at once.
 GATHERED = 4_000_000
 PASSED_ON = 200_000
@@ -83,12 +88,12 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def _with_log(pairs: DataFrame, side: str, words: DataFrame, common: int) -> DataFrame:
-    """``pairs`` with ``log_<side>``, the logarithm of how often that word of theirs was seen.
+    """``pairs`` with ``log_<side>``, the logarithm of how often that word of theirs stands elsewhere.
 
     Words seen ``common`` times or more are broadcast. Their pairs are spread by their own hash over the
     join with the other words, so that no task gets all pairs of one word.
     """
-    logs = words.select(F.col("first").alias("word"), F.ln("n").alias("log"), "n")
+    logs = words.select(F.col("first").alias("word"), F.ln(F.col("n") - 1).alias("log"), "n")
     near = logs.where(F.col("n") >= common).select(F.col("word").alias("near_word"), F.col("log").alias("near"))
     far = logs.where(F.col("n") < common).select(F.col("word").alias("far_word"), F.col("log").alias("far"))
     joined = pairs.join(F.broadcast(near), F.col(side) == F.col("near_word"), "left")
@@ -100,14 +105,14 @@ def _with_log(pairs: DataFrame, side: str, words: DataFrame, common: int) -> Dat
 def _model(counts: DataFrame, total: int) -> DataFrame:
     """``key``, ``n`` and ``value`` of words and pairs seen ``LEAST_COUNT`` times or more.
 
-    A word's value is the logarithm of its count; that of a word seen once is 0. A
-    pair's value is what its score gains over backing off.
+    A word's value is what its score gains over a word that stands nowhere else, a
+    pair's value what it gains over backing off.
     """
     words = counts.where("second = 0 and first != 0")
     common = max(LEAST_COUNT, -(-total // COMMON_SHARE))
     pairs = _with_log(_with_log(counts.where("second != 0"), "first", words, common), "second", words, common)
-    gain = F.ln("n") - F.col("log_first") - F.col("log_second") + float(np.log(max(total, 1)) - np.log(BACKOFF))
-    valued = words.withColumn("value", F.ln("n")).union(pairs.select("first", "second", "n", gain.alias("value")))
+    gain = F.ln(F.col("n") - 1) - F.col("log_first") - F.col("log_second") + float(np.log(max(total - 1, 1)) - np.log(BACKOFF))
+    valued = words.withColumn("value", F.ln((F.col("n") - 1) / UNSEEN)).union(pairs.select("first", "second", "n", gain.alias("value")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,8 +125,7 @@ def _model(counts: DataFrame, total: int) -> DataFrame:
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words`` and ``score``: the mean natural logarithm of the word scores.
 
-    Words are split at ASCII white space, ASCII letters in lower case. Pairs seen
-    once in all documents back off. Texts that are NULL or have no words have 0
+    Words are split at ASCII white space, ASCII letters in lower case. Texts that are NULL or have no words have 0
     words and a NULL score. Rows that share an id are scored as one document.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -134,7 +138,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     often = max(LEAST_COUNT, -(-total // FREQUENT_SHARE))
     frequent = model.where(F.col("n") >= often).select("key", "value").orderBy("key").toPandas()
     near = spark.sparkContext.broadcast((frequent["key"].to_numpy(np.int64), frequent["value"].to_numpy(np.float64)))
-    log_total, log_backoff = float(np.log(max(total, 1))), float(np.log(BACKOFF))
+    log_unseen, log_backoff = float(np.log(UNSEEN / max(total - 1, 1))), float(np.log(BACKOFF))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's sum as far as it is known here, and the words and pairs that the model must still be asked for."""
@@ -166,7 +170,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 n_texts += 1
                 words = hashes.of_text(text.as_py() or "")
                 asked, times = np.unique(_keys(*_grams(words)), return_counts=True)
-                base = log_backoff * max(0, len(words) - 1) - log_total * len(words)
+                base = log_backoff * max(0, len(words) - 1) + log_unseen * len(words)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
                     here = known[at] == asked
