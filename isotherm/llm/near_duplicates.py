@@ -8,8 +8,9 @@ three steps leave out most postings without losing such a pair:
   values has no partner at all;
 * of its shared values, a text keeps only as many of the rarest as a partner
   must meet (the prefix), so boilerplate values that many texts share are skipped;
-* texts are linked to the most typical text of each list first, and only texts
-  that are still apart are compared with each other.
+* each text is compared with the most typical text that it meets first. Texts around
+  one typical text are a family, whose members are compared by their full sets within
+  one task; lists only have to lead to partners in other families.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,8 +41,11 @@ MISSED = 1 / 4_000
 FIRST_COORDINATES = 48
 # Below this similarity a partner need not agree in any coordinate of the first look.
 LEAST_PERCENT = 80
-# Texts of one list that are compared at once; longer lists are compared block by block.
+# Texts of one list, and of one family, that are compared at once; more are compared block by block.
 BLOCK = 4_096
+FAMILY_BLOCK = 1_024
+# Share of shingles that may differ between a text and the typical text of its family.
+FAMILY_DISTANCE = 0.5
 
 # Texts that meet in open lists are also compared by a finer sketch, of one byte a coordinate.
 SKETCH_COORDINATES = 512
@@ -159,93 +163,108 @@ def _prefixes(texts: DataFrame, percent: int) -> DataFrame:
     return cut_lineage(kept)
 
 
-def _apart(
-    postings: DataFrame, texts: DataFrame, sets: DataFrame, groups: DataFrame, distances: DataFrame, percent: int
-) -> DataFrame:
-    """Pairs that meet in a list, agree in enough coordinates, and are not connected yet.
+def _units(members: DataFrame, differ: list[str], size: int) -> DataFrame:
+    """``members`` once for each pair of blocks, ``low`` and ``high``, in which their ``key`` compares them.
 
-    ``distances`` has each text's centre and distance from it. One less the similarity
-    of two sets is a metric, so texts whose distances from a common centre differ by
-    more than linked texts may be apart are not linked.
+    Keys whose rows all have the same value in a column of ``differ`` have nothing to compare.
     """
-    grouped = postings.join(groups.withColumnsRenamed({"node": "text_id", "component": "group"}), "text_id", "left")
-    grouped = cut_lineage(grouped.select("key", "text_id", F.coalesce("group", "text_id").alias("group")))
-    lists = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"))
-    open_lists = lists.where("a != b").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("text_id"), "blocks").cast("int")
-    members = grouped.join(open_lists, "key").withColumn("block", block)
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select(
-        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text_id", "group"
-    )
-    posted = postings.groupBy("text_id").agg(
-        *(
-            F.bit_or(F.when(F.shiftright("key", 38) == half, F.expr("shiftleft(1L, int(shiftright(key, 32)) % 64)")).otherwise(0)).alias(name)
-            for half, name in enumerate(("posted_low", "posted_high"))
-        )
-    )
-    known = texts.select("text_id", "signature").join(posted, "text_id").join(distances, "text_id", "left")
-    sketches = _sketch(sets.join(members.select("text_id").distinct(), "text_id"))
-    units = members.join(known.join(sketches, "text_id"), "text_id").fillna({"centre": -1, "distance": 0.0})
+    several = F.lit(True)
+    for name in differ:
+        several = several & (F.min(name) != F.max(name))
+    keys = members.groupBy("key").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"), several.alias("several"))
+    rows = members.join(keys.where("several"), "key").withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.select(*members.columns, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def _compare_units(units: DataFrame, compare: Callable[[pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """Pairs ``a`` and ``b`` that ``compare`` finds in the rows of each unit."""
+
+    def found(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        pairs = [pair for begin, end in zip(starts[:-1], starts[1:], strict=True) for pair in compare(table.slice(begin, end - begin))]
+        if pairs:
+            a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
+            # Lists of the same texts often follow each other.
+            ends = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in ends], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([carried, table]).combine_chunks() if carried is not None else table
+            if table.num_rows:
+                unit = np.stack([table[name].to_numpy().astype(np.int64) for name in ("key", "low", "high")])
+                starts = np.flatnonzero(np.concatenate([[True], (unit[:, 1:] != unit[:, :-1]).any(axis=0)]))
+                # The last unit may go on in the next batch.
+                yield from found(table, starts)
+                carried = table.slice(starts[-1])
+        if carried is not None:
+            yield from found(carried, np.array([0, carried.num_rows]))
+
     ordered = units.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    columns = ["key", "low", "high", "block", "text_id", "group", "posted_low", "posted_high", "signature", "sketch", "centre", "distance"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _compare_units(batches, percent)
-
-    return ordered.select(*columns).mapInArrow(compare, "a long, b long")
-
-
-def _compare_units(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Compares the texts of each unit; rows of a unit follow each other."""
-    carried: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([carried, table]).combine_chunks() if carried is not None else table
-        unit = np.stack([table[name].to_numpy().astype(np.int64) for name in ("key", "low", "high")])
-        starts = np.flatnonzero(np.concatenate([[True], (unit[:, 1:] != unit[:, :-1]).any(axis=0)]))
-        carried = table.slice(starts[-1])
-        yield from _pairs(table.slice(0, starts[-1]), starts, percent)
-    if carried is not None:
-        yield from _pairs(carried, np.array([0, carried.num_rows]), percent)
-
-
-def _pairs(table: pa.Table, starts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    if not table.num_rows:
-        return
-    furthest = 1 - percent / 100 + 1e-9
-    matches, sketch_matches = least_matches(percent), least_matches(percent, SKETCH_COORDINATES, SKETCH_MISSED)
-    keys, low, high, blocks, ids, groups = (table[k].to_numpy() for k in range(6))
-    centres, distances = table["centre"].to_numpy(), table["distance"].to_numpy()
-    halves = np.stack([table["posted_low"].to_numpy(), table["posted_high"].to_numpy()], axis=1)
-    posted = np.unpackbits(halves.astype("<i8").view(np.uint8), axis=1, bitorder="little").astype(bool)
-    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
-    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_COORDINATES)
-    found: list[np.ndarray] = []
-    for begin, end in zip(starts[:-1], starts[1:], strict=True):
-        for k in range(begin, end):
-            # Within a block each pair is seen once; between blocks, only texts of different blocks meet.
-            if low[k] == high[k]:
-                others = np.arange(k + 1, end)
-            elif blocks[k] == low[k]:
-                others = begin + np.flatnonzero(blocks[begin:end] == high[k])
-            else:
+    return ordered.mapInArrow(run, "a long, b long")
+
+
+def _link_families(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all texts of a family that links connect, found on their full shingle sets."""
+
+    def compare(unit: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ids, blocks = unit["text_id"].to_numpy(), unit["block"].to_numpy()
+        groups = unit["group"].to_numpy().copy()
+        between_blocks = unit["low"][0].as_py() != unit["high"][0].as_py()
+        rows = pa.concat_arrays(unit["shingles"].chunks)
+        sizes = rows.value_lengths().to_numpy().astype(np.int64)
+        codes = np.unique(rows.flatten().to_numpy(), return_inverse=True)[1]
+        starts = np.cumsum(sizes) - sizes
+        marked = np.zeros(codes.max() + 1, np.int32)
+        names, counts = np.unique(groups, return_counts=True)
+        # One text of every pair that is still apart is outside the largest group.
+        for k in np.flatnonzero(groups != names[counts.argmax()]):
+            others = groups != groups[k]
+            if between_blocks:
+                others &= blocks != blocks[k]
+            if not others.any():
                 continue
-            others = others[groups[others] != groups[k]]
-            if centres[k] >= 0:
-                too_far = np.abs(distances[others] - distances[k]) > furthest
-                others = others[~(too_far & (centres[others] == centres[k]))]
-            if len(others):
-                same = signatures[others] == signatures[k]
-                near = same.sum(axis=1) >= matches
-                # A pair that meets in several lists is reported by the one of the first coordinate.
-                meets = np.argmax(same & posted[others] & posted[k], axis=1)
-                near = others[near & (meets == keys[k] >> 32)]
-                near = near[(sketches[near] == sketches[k]).sum(axis=1) >= sketch_matches]
-                found.append(np.stack([np.full(len(near), ids[k]), ids[near]]))
-    if found:
-        a, b = np.concatenate(found, axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            own = codes[starts[k] : starts[k] + sizes[k]]
+            marked[own] = 1
+            common = np.add.reduceat(marked[codes], starts)
+            marked[own] = 0
+            linked = np.flatnonzero(others & (common * 100 >= (sizes + sizes[k] - common) * percent))
+            if len(linked):
+                joined, first = np.unique(groups[linked], return_index=True)
+                yield np.full(len(joined), ids[k]), ids[linked[first]]
+                groups[np.isin(groups, joined)] = groups[k]
+
+    members = families.select(F.col("family").alias("key"), "text_id", "group")
+    return _compare_units(_units(members, ["group"], FAMILY_BLOCK).join(sets, "text_id"), compare)
+
+
+def _apart(postings: DataFrame, families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different families that meet in a list, agree in enough coordinates, and are not connected yet."""
+    matches = least_matches(percent, SKETCH_COORDINATES, SKETCH_MISSED)
+
+    def compare(unit: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ids, groups, kin, blocks = (unit[name].to_numpy() for name in ("text_id", "group", "family", "block"))
+        between_blocks = unit["low"][0].as_py() != unit["high"][0].as_py()
+        sketches = np.frombuffer(b"".join(unit["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_COORDINATES)
+        names, counts = np.unique(kin, return_counts=True)
+        outside = kin != names[counts.argmax()]
+        for k in np.flatnonzero(outside):
+            others = (groups != groups[k]) & (kin != kin[k])
+            if between_blocks:
+                others &= blocks != blocks[k]
+            # Of two texts outside the largest family, the first one looks at the other.
+            others[:k] &= ~outside[:k]
+            near = np.flatnonzero(others)
+            near = near[(sketches[near] == sketches[k]).sum(axis=1) >= matches]
+            yield np.full(len(near), ids[k]), ids[near]
+
+    members = cut_lineage(postings.select("key", "text_id").join(families, "text_id"))
+    units = _units(members, ["group", "family"], BLOCK)
+    sketches = _sketch(sets.join(units.select("text_id").distinct(), "text_id"))
+    # Texts that meet in several lists are found in each of them.
+    return _compare_units(units.join(sketches, "text_id"), compare).distinct()
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -261,6 +280,12 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return compared.drop("common", "total")
 
 
+def _placed(texts: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """``texts`` with the component that ``links`` put each in: its own id where nothing is linked with it."""
+    groups = connected_components(links, "a", "b").select(F.col("node").alias("text_id"), F.col("component").alias(name))
+    return texts.join(groups, "text_id", "left").withColumn(name, F.coalesce(name, "text_id"))
+
+
 def _shingle_sets(docs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The full shingle sets of ``texts``, read again from one document of each."""
 
@@ -302,25 +327,19 @@ def group_near_duplicates(
         )
     )
     postings = _prefixes(texts, percent)
-    centre = postings.groupBy("key").agg(F.max(F.struct("typical", "text_id")).alias("centre"))
-    centre = centre.select("key", F.col("centre.typical").alias("rank"), F.col("centre.text_id").alias("b"))
-    stars = postings.join(centre, "key").select(F.col("text_id").alias("a"), "b", "rank").where("a != b").distinct()
-    met = postings.select("text_id").distinct()
-    sets = _shingle_sets(docs, texts.join(met, "text_id"), width)
+    typical = postings.groupBy("key").agg(F.max(F.struct("typical", "text_id")).alias("centre"))
+    # A text's centre is the most typical text that it meets, which may be the text itself.
+    stars = postings.join(typical, "key").groupBy(F.col("text_id").alias("a")).agg(F.max("centre").alias("centre"))
+    stars = stars.select("a", F.col("centre.text_id").alias("b"))
+    sets = _shingle_sets(docs, texts.join(stars.select(F.col("a").alias("text_id")), "text_id"), width)
     stars = cut_lineage(_compared(stars, sets, percent))
     links = stars.where("linked").select("a", "b")
-    groups = connected_components(links, "a", "b")
-    # A text's centre is the most typical text that it was compared with, or the text itself.
-    own = stars.select(F.col("b").alias("a"), "b", "rank", F.lit(0.0).alias("distance")).distinct()
-    main = stars.select("a", "b", "rank", "distance").union(own).groupBy(F.col("a").alias("text_id"))
-    main = main.agg(F.max(F.struct("rank", "b", "distance")).alias("main"))
-    distances = main.select("text_id", F.col("main.b").alias("centre"), F.col("main.distance").alias("distance"))
-    apart = _apart(postings, texts, sets, groups, distances, percent)
-    more = cut_lineage(_compared(apart, sets, percent).where("linked").select("a", "b"))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more), "a", "b")
-    placed = texts.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "text_id"))
+    families = _placed(stars.select(F.col("a").alias("text_id")), stars.where(F.col("distance") <= FAMILY_DISTANCE), "family")
+    families = cut_lineage(families)
+    links = links.union(cut_lineage(_link_families(_placed(families, links, "group"), sets, percent)))
+    apart = _apart(postings, _placed(families, links, "group"), sets, percent)
+    links = links.union(cut_lineage(_compared(apart, sets, percent).where("linked").select("a", "b")))
+    placed = _placed(texts, links, "component")
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     members = placed.join(smallest, "component").select("digest", "component_id")
     result = signed.join(members, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

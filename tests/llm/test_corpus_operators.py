@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from isotherm.llm.components import connected_components
+from isotherm.llm import near_duplicates
 from isotherm.llm.decontamination import is_contaminated, mark_passages, remove_passages
 from isotherm.llm.embedding_links import link_embeddings
 from isotherm.llm.language import identify_language, learn_profiles
@@ -220,6 +223,25 @@ def test_scores_prefer_what_the_corpus_says_often(spark, docs):
     assert score_documents(docs.limit(0)).count() == 0
 
 
+def test_scores_match_plain_counts_without_the_scored_place(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{int(k)}" for k in rng.zipf(1.4, 40)) for _ in range(30)] + ["single", "w1", "a a a a"]
+    split = [text.split() for text in texts]
+    words = Counter(word for text in split for word in text)
+    pairs = Counter(pair for text in split for pair in pairwise(text))
+    others = words.total() - 1
+    wanted = []
+    for text in split:
+        scores = [(words[text[0]] - 1 or 0.5) / others]
+        for pair in pairwise(text):
+            first, second = pair
+            seen = pairs[pair] > 1
+            scores.append((pairs[pair] - 1) / (words[first] - 1) if seen else 0.4 * (words[second] - 1 or 0.5) / others)
+        wanted.append(np.log(scores).mean())
+    got = score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert np.allclose([row.score for row in got], wanted)
+
+
 def test_private_data_by_format_and_by_context(spark):
     # All addresses and numbers are made up for the test.
     assert format_spans("x@y@mail.org 1.2.3.999 1.2.3.4 n 4111 1111-11111111 +1 (555) 010-9999 (") == [
@@ -238,5 +260,42 @@ def test_private_data_by_format_and_by_context(spark):
     assert len(found[0].format_spans) == 1 and found[0].learnt_spans == [] and found[21].format_spans == []
 
 
+def test_secrets_are_found_where_texts_announce_them(spark):
+    # All secrets are made up for the test.
+    digits = "0123456789abcdef" * 2
+    texts = [(k, f'use token = "{digits[k:]}{digits[:k]}" here') for k in range(8)]
+    texts += [(20, "password=hunter22 or token='s3cr3t-word'."), (21, f"sum{21} {digits} of a file"), (22, "")]
+    data = spark.createDataFrame(texts, "doc_id long, text string")
+    patterns = learn_patterns(data)
+    assert patterns == {"token=": 4}
+    found = {r.doc_id: [tuple(s) for s in r.learnt_spans] for r in find_private_data(data, patterns).collect()}
+    assert found[0] == [("secret", 13, 45)] and found[20] == [("secret", 28, 39)] and found[21] == found[22] == []
+    as_table = spark.createDataFrame([("token=", 4)], "pattern string, announced int")
+    assert {r.doc_id: [tuple(s) for s in r.learnt_spans] for r in find_private_data(data, as_table).collect()} == found
+
+
+def test_near_duplicates_in_families_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FAMILY_BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    rng = np.random.default_rng(9)
+    texts = []
+    for topic in range(3):
+        base = [f"t{topic}x{k}" for k in range(150)]
+        for _ in range(25):
+            words = list(base)
+            for place in rng.choice(150, rng.integers(0, 7), replace=False):
+                words[place] = f"e{rng.integers(1_000_000)}"
+            texts.append(" ".join(words))
+    sets = [{tuple(words[k : k + 5]) for k in range(146)} for words in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for _ in range(8):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 85 * len(x | y):
+                    component[a] = component[b] = min(component[a], component[b])
+    got = group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(component))
+
+
 def test_queries_need_the_tokenizer_folder():
     assert os.path.exists(byte_level_tokenizer())
