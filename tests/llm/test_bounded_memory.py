@@ -70,12 +70,14 @@ def test_rare_words_keep_their_own_counts(spark, monkeypatch, share):
     split = [text.split() for text in texts]
     words = Counter(word for text in split for word in text)
     pairs = Counter(pair for text in split for pair in zip(text, text[1:]))
+    # Every place is scored by the counts without it; a word that stands nowhere else counts half.
+    share_of = {word: (n - 1 or 0.5) / (words.total() - 1) for word, n in words.items()}
     scores = {}
     for k, text in enumerate(split):
-        logs = [math.log(words[text[0]] / words.total())]
+        logs = [math.log(share_of[text[0]])]
         for first, second in zip(text, text[1:]):
             n = pairs[first, second]
-            logs.append(math.log(n / words[first] if n > 1 else 0.4 * words[second] / words.total()))
+            logs.append(math.log((n - 1) / (words[first] - 1) if n > 1 else 0.4 * share_of[second]))
         scores[k] = (len(text), pytest.approx(sum(logs) / len(text)))
     assert {row.doc_id: (row.n_words, row.score) for row in got.collect()} == scores
 
