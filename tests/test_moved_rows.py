@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from isotherm.plans import analyses
+from isotherm.plans import analyses, geography
 
 
 def _shuffles_after_pairing(df) -> int:
@@ -15,3 +15,7 @@ def _shuffles_after_pairing(df) -> int:
 
 def test_neighbour_check_moves_values_not_pairs(spark, tiny_dir):
     assert _shuffles_after_pairing(analyses.neighbour_consistency_check(spark, tiny_dir)) == 0
+
+
+def test_correlations_move_one_sum_a_pair(spark, tiny_dir):
+    assert _shuffles_after_pairing(geography.station_correlation_pairs(spark, tiny_dir)) == 1
