@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from isotherm.plans import analyses, geography
+from isotherm.plans import analyses, geography, network
 
 
 def _shuffles_after_pairing(df) -> int:
@@ -19,3 +19,7 @@ def test_neighbour_check_moves_values_not_pairs(spark, tiny_dir):
 
 def test_correlations_move_one_sum_a_pair(spark, tiny_dir):
     assert _shuffles_after_pairing(geography.station_correlation_pairs(spark, tiny_dir)) == 1
+
+
+def test_filled_days_move_values_not_pairs(spark, tiny_dir):
+    assert _shuffles_after_pairing(network.complete_daily_series(spark, tiny_dir)) == 0
