@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from isotherm.plans import analyses, geography, network
+from isotherm.plans import analyses, deliveries, geography, network
 
 
 def _shuffles_after_pairing(df) -> int:
@@ -23,3 +23,11 @@ def test_correlations_move_one_sum_a_pair(spark, tiny_dir):
 
 def test_filled_days_move_values_not_pairs(spark, tiny_dir):
     assert _shuffles_after_pairing(network.complete_daily_series(spark, tiny_dir)) == 0
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_conflicts_move_rows_once(spark, tiny_dir):
+    assert _plan(deliveries.conflicting_observations(spark, tiny_dir)).count("Exchange hashpartitioning") == 1
