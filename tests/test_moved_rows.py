@@ -31,3 +31,8 @@ def _plan(df) -> str:
 
 def test_conflicts_move_rows_once(spark, tiny_dir):
     assert _plan(deliveries.conflicting_observations(spark, tiny_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_percentile_days_move_day_values_once(spark, tiny_dir):
+    # Once to make the day values, once to bring each series together.
+    assert _plan(network.percentile_extreme_days(spark, tiny_dir)).count("Exchange hashpartitioning") == 2
