@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+from isotherm.operators import models
 from isotherm.plans import analyses, deliveries, geography, network
+from isotherm.sources.tables import read_daily_temp
 
 
 def _shuffles_after_pairing(df) -> int:
@@ -36,3 +40,9 @@ def test_conflicts_move_rows_once(spark, tiny_dir):
 def test_percentile_days_move_day_values_once(spark, tiny_dir):
     # Once to make the day values, once to bring each series together.
     assert _plan(network.percentile_extreme_days(spark, tiny_dir)).count("Exchange hashpartitioning") == 2
+
+
+def test_suspect_features_need_no_join_of_days(spark, tiny_dir):
+    features = models.suspect_features(read_daily_temp(spark, tiny_dir))
+    # The one join left brings in the statistics of the month.
+    assert len(re.findall(r"\w+Join ", _plan(features))) == 1
