@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.quality import KEY, RAW_COLUMNS, latest_observations
 from isotherm.schema import DAILY_TEMP
-from isotherm.session import cut_lineage
 from isotherm.sinks.ledger import commit, commits, new_folder
 from isotherm.sinks.writers import write_table
 
@@ -78,5 +77,5 @@ def apply_differences(spark: SparkSession, table: str, changes: DataFrame, loade
     if touched:
         new = changes.select(*KEY, F.col("new_value").alias("value"), F.col("new_quality").alias("quality"), loaded_at.alias("loaded_at"), "bucket")
         kept = rows.where(F.col("bucket").isin(touched)).join(changes.select(*KEY), KEY, "left_anti")
-        _write(spark, table, cut_lineage(kept.unionByName(new)), touched)
+        _write(spark, table, kept.unionByName(new), touched)
     return len(touched)

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import re
 
+from pyspark.sql import functions as F
+
 from isotherm.operators import models
 from isotherm.plans import analyses, deliveries, geography, network
+from isotherm.schema import DAILY_TEMP
+from isotherm.session import checkpoint_root
+from isotherm.sinks import keyed
 from isotherm.sources.tables import read_daily_temp
 
 
@@ -46,3 +53,17 @@ def test_suspect_features_need_no_join_of_days(spark, tiny_dir):
     features = models.suspect_features(read_daily_temp(spark, tiny_dir))
     # The one join left brings in the statistics of the month.
     assert len(re.findall(r"\w+Join ", _plan(features))) == 1
+
+
+def test_revised_table_is_not_copied_before_it_is_written(spark, scratch_dir):
+    # Made-up readings of one series, of which the second day is revised.
+    at = dt.datetime(2024, 1, 1)
+    raw = spark.createDataFrame([(1, 1, "TG", 20200101 + i, 50 + i, 0, at) for i in range(3)], DAILY_TEMP)
+    table = f"{scratch_dir}/current"
+    keyed.create_current(spark, table, raw, buckets=2)
+    delivered = raw.where("date = 20200102").select("staid", "souid", "element", "date", F.lit(70).alias("value"), "quality")
+    changes = keyed.differences(spark, table, delivered).localCheckpoint()
+    copies = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+    assert keyed.apply_differences(spark, table, changes, F.lit(at)) == 1
+    assert set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) == copies
+    assert sorted(r.value for r in keyed.read_current(spark, table).collect()) == [50, 52, 70]
