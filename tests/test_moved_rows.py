@@ -13,7 +13,7 @@ from isotherm.plans import analyses, deliveries, geography, network
 from isotherm.schema import DAILY_TEMP
 from isotherm.session import checkpoint_root
 from isotherm.sinks import keyed
-from isotherm.sources.tables import read_daily_temp
+from isotherm.sources.tables import SPLIT_BYTES, read_daily_temp
 
 
 def _shuffles_after_pairing(df) -> int:
@@ -67,3 +67,9 @@ def test_revised_table_is_not_copied_before_it_is_written(spark, scratch_dir):
     assert keyed.apply_differences(spark, table, changes, F.lit(at)) == 1
     assert set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) == copies
     assert sorted(r.value for r in keyed.read_current(spark, table).collect()) == [50, 52, 70]
+
+
+def test_observations_are_read_in_small_pieces(spark, tiny_dir):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128MB")
+    read_daily_temp(spark, tiny_dir)
+    assert int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b")) == SPLIT_BYTES
