@@ -110,3 +110,16 @@ def test_token_dictionary_learns_from_all_parts_of_texts(spark):
         return token_files.shared_dictionary(docs, encoder, "doc_id", "text", end_id=2)
 
     assert dictionary("river ") != dictionary("mountain ")
+
+
+def test_pieces_in_use_stay_remembered(monkeypatch):
+    with open(byte_level_tokenizer(), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read())
+    text = "Two words,\nthen marks!!! and (more) of them...\n\nEnd's end<|endoftext|> größer?! x|> 12% a_b __ Ω.\n"
+    wanted = np.array([*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2], encoder.dtype).tobytes()
+    assert encoder.encode(text, end_id=2) == wanted
+    monkeypatch.setattr(token_files, "MAX_REMEMBERED", 5)
+    encoder.forget_if_full()
+    # What the next batch has again is not worked out again.
+    monkeypatch.setattr(encoder, "_learn", lambda keys: [].pop() if keys else None)
+    assert encoder.encode(text, end_id=2) == wanted
