@@ -123,3 +123,10 @@ def test_pieces_in_use_stay_remembered(monkeypatch):
     # What the next batch has again is not worked out again.
     monkeypatch.setattr(encoder, "_learn", lambda keys: [].pop() if keys else None)
     assert encoder.encode(text, end_id=2) == wanted
+
+
+def test_packing_lets_go_of_pieces():
+    with open(byte_level_tokenizer(), encoding="utf-8") as file:
+        token_files.encoder_of(file.read())
+    assert list(token_files.blocks(iter([]), "")) == []
+    assert token_files.encoder_of.cache_info().currsize == 0
