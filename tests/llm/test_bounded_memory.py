@@ -1,6 +1,7 @@
 """Whole results from texts that are worked on in parts, and from repeated or missing document ids."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -130,3 +131,17 @@ def test_packing_lets_go_of_pieces():
         token_files.encoder_of(file.read())
     assert list(token_files.blocks(iter([]), "")) == []
     assert token_files.encoder_of.cache_info().currsize == 0
+
+
+def test_counting_pairs_takes_little_memory():
+    words = np.random.default_rng(1).integers(1, 1 << 62, 100_000, dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        first, second, counts = language_model._added_up([words[:60_000], words[60_000:], words[:1]])
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # An array of all words and pairs takes 16 bytes a word; no more than nine are held at once.
+    assert most < 9 * 16 * len(words)
+    assert len(first) == len(words) + len(words) - 2 and counts.sum() == len(words) + 1 + len(words) - 2
+    assert not np.any((first == words[59_999]) & (second == words[60_000]))
