@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,23 @@ def test_pieces_in_use_stay_remembered(monkeypatch):
     assert encoder.encode(text, end_id=2) == wanted
 
 
+def test_many_texts_encode_like_single_ones(monkeypatch):
+    with open(byte_level_tokenizer(), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read())
+    texts = ["one two,\nthree.", "one two, three.", None, "", " one", "one\n", "one  two", "one \ntwo", "one\ttwo", "one\r\ntwo"]
+    texts += ["one\u00a0two", "one\u2003two", "one\x1ctwo", "\rone", "größer Ω<|endoftext|> x", "one", "\n", "one\x00 two"]
+    wanted = [np.array([*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2], encoder.dtype).tobytes() for text in texts]
+    assert list(encoder.encode_all(pa.array(texts), end_id=2)) == wanted
+    monkeypatch.setattr(token_files, "SLICE_BYTES", 20)
+    assert list(encoder.encode_all(pa.array(texts), end_id=2)) == wanted
+    monkeypatch.undo()
+    # A piece is looked up once, however many texts have it.
+    looked_up = []
+    monkeypatch.setattr(encoder, "_of_keys", lambda keys: looked_up.extend(keys) or [b""] * len(keys))
+    assert len(list(encoder.encode_all(pa.array(["so one two one two"] * 50), end_id=2))) == 50
+    assert sorted(looked_up) == [" so", "one", "two"]
+
+
 def test_packing_lets_go_of_pieces():
     with open(byte_level_tokenizer(), encoding="utf-8") as file:
         token_files.encoder_of(file.read())
