@@ -163,3 +163,18 @@ def test_counting_pairs_takes_little_memory():
     assert most < 9 * 16 * len(words)
     assert len(first) == len(words) + len(words) - 2 and counts.sum() == len(words) + 1 + len(words) - 2
     assert not np.any((first == words[59_999]) & (second == words[60_000]))
+
+
+def test_counting_repeated_pairs_takes_less_memory():
+    words = np.random.default_rng(1).integers(1, 300, 100_000, dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        first, second, counts = language_model._added_up([words, words[:1]])
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # Less than four arrays of all words and pairs.
+    assert most < 4 * 16 * len(words)
+    wanted = Counter(zip(words.tolist(), words[1:].tolist())) + Counter((word, 0) for word in [*words.tolist(), int(words[0])])
+    assert dict(zip(zip(first.tolist(), second.tolist()), counts.tolist())) == wanted
+    assert [len(c) for c in language_model._added_up([words[:1]])] == [1, 1, 1]
